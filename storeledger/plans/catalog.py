@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import till
+from storeledger.plans import products, sales_marts, till
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -13,4 +13,24 @@ JOBS = {
     "quality_gate": till.quality_gate,
     "quality_by_export_file": till.quality_by_export_file,
     "fill_missing_unit_price": till.fill_missing_unit_price,
+    "load_nds_products": products.load_nds_products,
+    "kpi_summary": sales_marts.kpi_summary,
+    "revenue_rollup_city_shop": sales_marts.revenue_rollup_city_shop,
+    "daily_revenue_series": sales_marts.daily_revenue_series,
+    "monthly_revenue_change": sales_marts.monthly_revenue_change,
+    "ytd_and_moving_average": sales_marts.ytd_and_moving_average,
+    "top_products_per_category": sales_marts.top_products_per_category,
+    "shop_revenue_share": sales_marts.shop_revenue_share,
+    "category_by_weekday_crosstab": sales_marts.category_by_weekday_crosstab,
+    "returns_by_category": sales_marts.returns_by_category,
+    "refresh_daily_mart": sales_marts.daily_mart,
+    "card_share_by_shop_month": sales_marts.card_share_by_shop_month,
+    "hourly_traffic_profile": sales_marts.hourly_traffic_profile,
+    "describe_receipt_values": sales_marts.describe_receipt_values,
+    "receipt_value_histogram": sales_marts.receipt_value_histogram,
+    "correlate_line_measures": sales_marts.correlate_line_measures,
+    "flag_price_outliers": sales_marts.flag_price_outliers,
+    "products_never_sold": sales_marts.products_never_sold,
+    "price_vs_list_asof": sales_marts.price_vs_list_asof,
+    "payment_type_counts": sales_marts.payment_type_counts,
 }
