@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import products, sales_marts, till
+from storeledger.plans import members, products, sales_marts, till
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -33,4 +33,12 @@ JOBS = {
     "products_never_sold": sales_marts.products_never_sold,
     "price_vs_list_asof": sales_marts.price_vs_list_asof,
     "payment_type_counts": sales_marts.payment_type_counts,
+    "clean_member_text": members.clean_member_text,
+    "member_row_hash": members.member_row_hash,
+    "member_quality_checks": members.member_quality_checks,
+    "diff_member_snapshots": members.diff_member_snapshots,
+    "member_churn_by_snapshot": members.member_churn_by_snapshot,
+    "load_member_history": members.load_member_history,
+    "member_tier_at_sale": members.member_tier_at_sale,
+    "mart_member_tier_sales": members.mart_member_tier_sales,
 }
