@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import members, products, sales_marts, till
+from storeledger.plans import checks, loads, members, products, sales_marts, till
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -41,4 +41,19 @@ JOBS = {
     "load_member_history": members.load_member_history,
     "member_tier_at_sale": members.member_tier_at_sale,
     "mart_member_tier_sales": members.mart_member_tier_sales,
+    "load_status_dashboard": loads.load_status_dashboard,
+    "latest_step_status": loads.latest_step_status,
+    "pending_batches": loads.pending_batches,
+    "row_flow": loads.row_flow,
+    "batch_freshness": loads.batch_freshness,
+    "duplicate_deliveries": loads.duplicate_deliveries,
+    "step_failure_reasons": loads.step_failure_reasons,
+    "reconcile_log_to_staging": loads.reconcile_log_to_staging,
+    "late_line_report": loads.late_line_report,
+    "candidate_keys_till_lines": checks.candidate_keys_till_lines,
+    "check_till_dependencies": checks.check_till_dependencies,
+    "check_unique_keys": checks.check_unique_keys,
+    "orphan_references": checks.orphan_references,
+    "data_dictionary": checks.data_dictionary,
+    "profile_till_lines": checks.profile_till_lines,
 }
