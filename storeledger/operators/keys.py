@@ -64,15 +64,19 @@ def assign_keys(
 
     Keys found in ``existing`` (natural key columns plus ``name``) are kept;
     the others get max(existing) + 1, + 2, ... in ascending natural-key
-    order, max being 0 when there is no existing key.
+    order, max being 0 when there is no existing key.  Natural keys match
+    NULL-safely, so a NULL attribute of a junk dimension keeps its key too.
     """
     keys = df.select(*natural_key).distinct()
     if existing is None:
         numbered = number_in_order(keys, natural_key, name, 0)
         return numbered.withColumn("is_new", F.lit(True))
-    known = existing.select(*natural_key, name)
-    kept = keys.join(known, list(natural_key), "inner").withColumn("is_new", F.lit(False))
-    new = keys.join(known.select(*natural_key), list(natural_key), "left_anti")
+    known = existing.select(*[F.col(c).alias(f"_k_{c}") for c in natural_key], name)
+    on = F.lit(True)
+    for c in natural_key:
+        on = on & keys[c].eqNullSafe(known[f"_k_{c}"])
+    kept = keys.join(known, on, "inner").select(*natural_key, name).withColumn("is_new", F.lit(False))
+    new = keys.join(known, on, "left_anti")
     base = existing.select(F.coalesce(F.max(name), F.lit(0)).cast("bigint")).scalar()
     numbered = number_in_order(new, natural_key, name, base).withColumn("is_new", F.lit(True))
     return kept.unionByName(numbered)

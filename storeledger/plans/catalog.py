@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import checks, loads, members, products, sales_marts, till
+from storeledger.plans import checks, dds, loads, members, products, sales_marts, till
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -23,7 +23,7 @@ JOBS = {
     "shop_revenue_share": sales_marts.shop_revenue_share,
     "category_by_weekday_crosstab": sales_marts.category_by_weekday_crosstab,
     "returns_by_category": sales_marts.returns_by_category,
-    "refresh_daily_mart": sales_marts.daily_mart,
+    "refresh_daily_mart": dds.refresh_daily_mart,
     "card_share_by_shop_month": sales_marts.card_share_by_shop_month,
     "hourly_traffic_profile": sales_marts.hourly_traffic_profile,
     "describe_receipt_values": sales_marts.describe_receipt_values,
@@ -56,4 +56,11 @@ JOBS = {
     "orphan_references": checks.orphan_references,
     "data_dictionary": checks.data_dictionary,
     "profile_till_lines": checks.profile_till_lines,
+    "dim_product": products.dim_product,
+    "dim_date": dds.dim_date,
+    "dim_shop": dds.dim_shop,
+    "dim_line_flags": dds.dim_line_flags,
+    "load_dds_fact_sales": dds.load_dds_fact_sales,
+    "flagship_revenue_by_city_year": dds.flagship_revenue_by_city_year,
+    "reconcile_nds_to_fact": dds.reconcile_nds_to_fact,
 }
