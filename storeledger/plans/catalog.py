@@ -63,4 +63,7 @@ JOBS = {
     "load_dds_fact_sales": dds.load_dds_fact_sales,
     "flagship_revenue_by_city_year": dds.flagship_revenue_by_city_year,
     "reconcile_nds_to_fact": dds.reconcile_nds_to_fact,
+    "profile_till_lines_approx": checks.profile_till_lines_approx,
+    "describe_receipt_values_approx": sales_marts.describe_receipt_values_approx,
+    "distinct_cards_per_shop_approx": sales_marts.distinct_cards_per_shop_approx,
 }
