@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import checks, dds, loads, members, products, sales_marts, till
+from storeledger.plans import checks, dds, loads, members, products, sales_marts, till, web
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -66,4 +66,10 @@ JOBS = {
     "profile_till_lines_approx": checks.profile_till_lines_approx,
     "describe_receipt_values_approx": sales_marts.describe_receipt_values_approx,
     "distinct_cards_per_shop_approx": sales_marts.distinct_cards_per_shop_approx,
+    "web_order_lines": web.web_order_lines,
+    "upsert_web_orders": web.upsert_web_orders,
+    "web_order_status_funnel": web.web_order_status_funnel,
+    "union_sales_channels": web.union_sales_channels,
+    "channel_mix_monthly": web.channel_mix_monthly,
+    "web_page_quality": web.web_page_quality,
 }
