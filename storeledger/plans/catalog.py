@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import checks, dds, loads, members, products, sales_marts, till, web
+from storeledger.plans import checks, dds, exports, loads, members, products, sales_marts, till, web
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -72,4 +72,6 @@ JOBS = {
     "union_sales_channels": web.union_sales_channels,
     "channel_mix_monthly": web.channel_mix_monthly,
     "web_page_quality": web.web_page_quality,
+    "export_dashboard_extract": exports.export_dashboard_extract,
+    "verify_nds_lossless": exports.verify_nds_lossless,
 }
