@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.plans import checks, dds, exports, loads, members, products, sales_marts, till, web
+from storeledger.plans import batch_load, checks, dds, exports, loads, members, products, sales_marts, till, web
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -74,4 +74,6 @@ JOBS = {
     "web_page_quality": web.web_page_quality,
     "export_dashboard_extract": exports.export_dashboard_extract,
     "verify_nds_lossless": exports.verify_nds_lossless,
+    "run_batch_load": batch_load.run_batch_load,
+    "incremental_loads": batch_load.incremental_loads,
 }

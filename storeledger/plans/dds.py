@@ -72,9 +72,24 @@ def line_flags(lines: DataFrame) -> DataFrame:
 
 
 def dim_line_flags_from(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """A junk dimension: one keyed row per observed combination of line flags."""
+    """A junk dimension: one keyed row per observed combination of line flags.
+
+    With an ``existing`` dimension, its rows are kept as they are and only
+    combinations first seen in ``lines`` are added, with new keys.
+    """
     combos = line_flags(lines).select(*FLAG_COLUMNS).distinct()
-    return assign_keys(combos, FLAG_COLUMNS, "flags_sk", existing).select(*FLAG_COLUMNS, "flags_sk")
+    keyed = assign_keys(combos, FLAG_COLUMNS, "flags_sk", existing)
+    if existing is None:
+        return keyed.select(*FLAG_COLUMNS, "flags_sk")
+    return existing.select(*FLAG_COLUMNS, "flags_sk").unionByName(keyed.where(F.col("is_new")).select(*FLAG_COLUMNS, "flags_sk"))
+
+
+def dim_date_extend(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The calendar over the whole years of ``lines`` and of an existing calendar."""
+    if existing is None:
+        return dim_date_from(lines)
+    spans = existing.select(F.col("date").cast("timestamp_ntz").alias("sold_at")).unionByName(lines.select("sold_at"))
+    return dim_date_from(spans)
 
 
 def fact_sales_from(
@@ -152,9 +167,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     n_bad = stored.where(F.col("side") == "bad").count()
 
     # Normalized store, read from the good side only (partition pruning).
-    lines = till.dedupe_lines(till.good_lines(stored)).select(*till.SALES_LINE_COLUMNS)
+    lines = till.dedupe_lines(till.good_lines(stored)).select(*till.SALES_LINE_COLUMNS, "line_no")
     n_lines = wh.write(lines.withColumn("sale_month", month_start(F.col("sold_at"))), "nds", "receipt_lines", ["sale_month"])
-    nds_lines = wh.read("nds", "receipt_lines").drop("sale_month")
+    nds_lines = wh.read("nds", "receipt_lines").drop("sale_month", "line_no")
     wh.write(till.receipts_from(nds_lines), "nds", "receipts")
     wh.write(products.load_nds_products(spark, source_dir), "nds", "products")
     wh.write(shops, "nds", "shops")
@@ -229,7 +244,7 @@ def refresh_daily_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_nds_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line counts and revenue of the normalized store against the sales fact, month by month."""
     wh = build_warehouse(spark, source_dir).warehouse
-    left = wh.read("nds", "receipt_lines").groupBy(month_start(F.col("sold_at")).alias("sale_month")).agg(
+    left = wh.read("nds", "receipt_lines").drop("line_no").groupBy(month_start(F.col("sold_at")).alias("sale_month")).agg(
         F.count(F.lit(1)).alias("n_left"), F.sum("line_total").alias("revenue_left")
     )
     fact = wh.read("dds", "fact_sales")

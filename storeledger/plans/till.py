@@ -106,12 +106,15 @@ def quarantine_lines(till: DataFrame, shops: DataFrame) -> DataFrame:
     return classify(till, shops).select("export_file", "line_no", "line_uuid", "side", "failed_rules")
 
 
-def good_lines(classified: DataFrame) -> DataFrame:
-    """Typed good lines, repeats kept, payment types outside the accepted set NULL."""
+def good_lines(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed good lines, repeats kept, payment types outside the accepted set NULL.
+
+    ``keep`` names extra columns of ``classified`` to carry along.
+    """
     pay = F.col("payment_type")
     return (
         classified.where(F.col("side") == "good")
-        .select(*_typed_select())
+        .select(*_typed_select(), *keep)
         .withColumn("payment_type", F.when(pay.isin(*PAYMENT_TYPES), pay))
     )
 
