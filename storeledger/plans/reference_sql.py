@@ -53,8 +53,13 @@ def _strip_header(text: str) -> str:
 def reference_sql(job: str) -> str:
     """The complete DuckDB statement for ``job``."""
     text = (SQL_DIR / f"{job}.sql").read_text()
-    blocks = _ordered_blocks(_uses(text))
-    body = _strip_header(text)
+    return with_blocks(_strip_header(text), _uses(text))
+
+
+def with_blocks(body: str, uses: list[str]) -> str:
+    """``body`` prefixed with the shared blocks it uses, as common table expressions."""
+    blocks = _ordered_blocks(uses)
+    body = body.strip().rstrip(";")
     if not blocks:
         return body
     ctes = ",\n".join(f"{b} AS (\n{_strip_header(_block(b))}\n)" for b in blocks)
