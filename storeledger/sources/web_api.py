@@ -113,3 +113,31 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "fetch_id", "batch_id", "page_no", "requested_at", "http_status", "body", "reject_reason"
     )
+
+
+def order_rows(parsed: DataFrame) -> DataFrame:
+    """One row per order of each good response, with its line count and total.
+
+    The total is folded over the order's lines with a higher-order
+    function, so no grouping is needed; this also works on streams.
+    """
+    good = parsed.where(F.col("reject_reason").isNull())
+    orders = good.select("fetch_id", "batch_id", F.posexplode("p.orders").alias("oi", "o"))
+
+    def amount(l: F.Column) -> F.Column:
+        qty = F.trim(l["qty"]).try_cast(T.DecimalType(12, 3))
+        price = F.trim(l["price"]).try_cast(T.DecimalType(18, 2))
+        disc = F.coalesce(F.trim(l["discount"]).try_cast(T.DecimalType(4, 2)), F.lit(0).cast(T.DecimalType(4, 2)))
+        return F.round(qty * price * (F.lit(1) - disc), 2).cast(T.DecimalType(18, 2))
+
+    lines = F.coalesce(F.col("o.lines"), F.array())
+    total = F.aggregate(lines, F.lit(0).cast(T.DecimalType(18, 2)), lambda acc, l: (acc + amount(l)).cast(T.DecimalType(18, 2)))
+    return orders.select(
+        F.col("o.order_id").alias("order_id"),
+        F.col("o.created_at").try_cast(T.TimestampNTZType()).alias("created_at"),
+        F.col("o.updated_at").try_cast(T.TimestampNTZType()).alias("updated_at"),
+        *[F.col(f"o.{c}").alias(c) for c in ("status", "payment", "delivery_city", "pickup_shop", "card_no")],
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.when(F.size(lines) > 0, total).alias("order_total"),
+        "fetch_id", "batch_id", (F.col("oi") + 1).cast("int").alias("order_seq"),
+    )
