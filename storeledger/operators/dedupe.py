@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], last: bool = False) -> DataFrame:
     """Keep, per ``keys``, the row that is smallest (or largest) under ``order_by``.
 
-    Expressed as a hash aggregate of ``min_by`` / ``max_by`` rather than a
-    ranking window, so duplicates are combined map-side before the shuffle
-    and no partition has to be sorted whole.  ``order_by`` must break all
-    ties between rows that differ.
+    Written as ``row_number() = 1`` over a window partitioned by the keys.
+    Spark plans this with a partial per-group limit before the shuffle, so
+    duplicates are dropped map-side and only one row per key and map task
+    crosses the network; the rows are sorted once.  ``order_by`` must break
+    all ties between rows that differ.
     """
-    others = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    pick = F.max_by if last else F.min_by
-    return (
-        df.groupBy(*keys)
-        .agg(pick(F.struct(*others), order).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*df.columns)
-    )
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ordered = [c.desc_nulls_last() if last else c.asc_nulls_first() for c in cols]
+    w = Window.partitionBy(*keys).orderBy(*ordered)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -33,14 +33,15 @@ def tracked_values(df: DataFrame) -> DataFrame:
 
 def clean_members_from(snapshots: DataFrame) -> DataFrame:
     """Cleaned register rows, repeats kept; cleaning twice changes nothing."""
-    birth, birth_failed = parse.parse_date(F.col("birth_date"))
     cleaned = tracked_values(snapshots).withColumns({
         "full_name": title_words(F.col("full_name")),
         "gender": clean_token(F.col("gender"), "upper", [""]),
+        "_birth": parse.date_value(F.col("birth_date")),
     })
+    failed = parse.cast_failed(F.col("birth_date"), F.col("_birth"))
     return cleaned.select(
-        "snapshot_date", "card_no", "full_name", "gender", birth.alias("birth_date"), "city", "tier", "email",
-        F.array_compact(F.array(F.when(birth_failed, F.lit("birth_date")))).alias("cast_errors"),
+        "snapshot_date", "card_no", "full_name", "gender", F.col("_birth").alias("birth_date"), "city", "tier", "email",
+        F.array_compact(F.array(F.when(failed, F.lit("birth_date")))).alias("cast_errors"),
     )
 
 

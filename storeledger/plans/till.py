@@ -35,25 +35,27 @@ SALES_LINE_COLUMNS = [
 
 
 def _typed(till: DataFrame) -> DataFrame:
-    """Raw columns plus ``t_<name>`` typed values and ``e_<name>`` cast failures."""
+    """Raw columns plus ``t_<name>`` typed values and ``e_<name>`` cast failures.
+
+    The typed values are one projection and the failure flags the next, so
+    every parse runs once per row.
+    """
     parsers = {
-        "line_seq": parse.parse_int(F.col("line_seq")),
-        "sold_at": parse.parse_sold_at(F.col("sold_at")),
-        "card_no": parse.parse_card(F.col("card_no")),
-        "quantity": parse.parse_decimal(F.col("quantity"), 12, 3),
-        "unit_price": parse.parse_decimal(F.col("unit_price"), 18, 2),
-        "discount_pct": parse.parse_int(F.col("discount_pct")),
-        "line_total": parse.parse_decimal(F.col("line_total"), 18, 2),
-        "vat_rate": parse.parse_decimal(F.col("vat_rate"), 4, 2),
+        "line_seq": parse.int_value(F.col("line_seq")),
+        "sold_at": parse.sold_at_value(F.col("sold_at")),
+        "card_no": parse.card_value(F.col("card_no")),
+        "quantity": parse.decimal_value(F.col("quantity"), 12, 3),
+        "unit_price": parse.decimal_value(F.col("unit_price"), 18, 2),
+        "discount_pct": parse.int_value(F.col("discount_pct")),
+        "line_total": parse.decimal_value(F.col("line_total"), 18, 2),
+        "vat_rate": parse.decimal_value(F.col("vat_rate"), 4, 2),
     }
     parsed = F.col("bad_line").isNull()
-    cols = {}
-    for name, (value, failed) in parsers.items():
-        cols[f"t_{name}"] = F.when(parsed, value)
-        cols[f"e_{name}"] = parsed & failed
-    cols["t_shop_code"] = F.when(parsed, F.upper(F.trim("shop_code")))
-    cols["t_payment_type"] = F.when(parsed, F.lower(F.trim("payment_type")))
-    return till.withColumns(cols)
+    typed = {f"t_{name}": F.when(parsed, value) for name, value in parsers.items()}
+    typed["t_shop_code"] = F.when(parsed, F.upper(F.trim("shop_code")))
+    typed["t_payment_type"] = F.when(parsed, F.lower(F.trim("payment_type")))
+    flags = {f"e_{name}": parsed & parse.cast_failed(F.col(name), F.col(f"t_{name}")) for name in parsers}
+    return till.withColumns(typed).withColumns(flags)
 
 
 def _cast_errors() -> F.Column:

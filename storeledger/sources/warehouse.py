@@ -38,8 +38,15 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> int:
-        """Replace a table; returns the number of rows written."""
+        """Replace a table; returns the number of rows written.
+
+        Partitioned tables are rebalanced on their partition columns first:
+        adaptive execution then coalesces small output partitions and splits
+        large ones, so each table partition gets a few well-sized files.
+        """
         obs = Observation(f"{layer}.{name}")
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         w = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -50,7 +57,7 @@ class Warehouse:
         """Replace only the partitions present in ``df``; other partitions keep their files."""
         obs = Observation(f"{layer}.{name}.partitions")
         (
-            df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+            df.hint("rebalance", *partition_by).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
             .parquet(self.path(layer, name))
         )
