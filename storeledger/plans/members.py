@@ -78,13 +78,18 @@ def version_at(lines: DataFrame, history: DataFrame, at: str) -> DataFrame:
     """Left-joins each line to the history version of its card valid on date column ``at``.
 
     An equi-join on card_no with a range condition; versions never overlap,
-    so each line matches at most one.  History columns come prefixed ``h_``.
+    so each line matches at most one.  Lines without a card cannot match
+    and skip the join: shuffled on a NULL key they would all land in one
+    task.  History columns come prefixed ``h_``.
     """
     h = history.select(*[F.col(c).alias(f"h_{c}") for c in history.columns])
-    cond = (
-        (lines.card_no == h.h_card_no) & (h.h_valid_from <= lines[at]) & (lines[at] < h.h_valid_to)
+    carded = lines.where(F.col("card_no").isNotNull())
+    cond = (carded.card_no == h.h_card_no) & (h.h_valid_from <= carded[at]) & (carded[at] < h.h_valid_to)
+    matched = carded.join(h, cond, "left")
+    blank = lines.where(F.col("card_no").isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f"h_{f.name}") for f in history.schema.fields]
     )
-    return lines.join(h, cond, "left")
+    return matched.unionByName(blank)
 
 
 def member_rules() -> list[Rule]:
