@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.time import date_key, iso_weekday, month_start
 from storeledger.operators.keys import assign_keys
+from storeledger.operators.star import Dimension, Metric, build_mart
 from storeledger.plans import members, products, sales_marts, till
 from storeledger.session import new_work_dir
 from storeledger.sources.incoming import read_incoming
@@ -124,14 +125,18 @@ def fact_sales_from(
     )
 
 
+# Headline sales metrics of the star schema; distinct counts are recomputed per grouping.
+SALES_METRICS = [
+    Metric("n_lines", lambda: F.count(F.lit(1))),
+    Metric("n_receipts", lambda: F.count_distinct("receipt_id")),
+    Metric("revenue", lambda: F.sum("revenue").cast("decimal(28,2)")),
+]
+
+
 def city_year_mart(fact: DataFrame, dim_shop: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue, lines and receipts by shop city and sale year, from the star schema."""
-    j = fact.join(dim_shop.select("shop_sk", "city"), "shop_sk", "left").join(dim_date.select("date_key", "year"), "date_key", "left")
-    return j.groupBy("city", "year").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("receipt_id").alias("n_receipts"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-    )
+    dims = {"shop": Dimension(dim_shop, "shop_sk"), "date": Dimension(dim_date, "date_key")}
+    return build_mart(fact, dims, ["shop.city", "date.year"], SALES_METRICS)
 
 
 @dataclass

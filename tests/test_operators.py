@@ -66,3 +66,15 @@ def test_csv_landing_edge_cases(spark):
     assert (got[1].name, got[1].amount) == ('say "hi"', None)
     assert (got[2].id, got[2].bad_line) == (None, "3,only-two")
     assert (got[3].id, got[3].bad_line) == (None, "4,a,b,c")
+
+
+def test_build_mart_joins_only_the_dimensions_it_uses(spark):
+    from storeledger.operators.star import Dimension, Metric, build_mart
+
+    fact = spark.createDataFrame([(1, 10, 5.0), (1, 11, 7.0), (2, 10, 1.0), (3, 12, 2.0)], "shop_sk long, date_key long, revenue double")
+    shop = spark.createDataFrame([(1, "A"), (2, "B")], "shop_sk long, city string")
+    unused = spark.createDataFrame([(10, 2024)], "date_key long, year int")
+    dims = {"shop": Dimension(shop, "shop_sk"), "date": Dimension(unused, "date_key")}
+    out = build_mart(fact, dims, ["shop.city"], [Metric("revenue", lambda: F.sum("revenue")), Metric("n", lambda: F.count(F.lit(1)))])
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([("A", 12.0, 2), ("B", 1.0, 1), (None, 2.0, 1)], key=repr)
+    assert "year" not in out.columns and "date_key" not in out.columns
