@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storeledger.functions import parse
 from storeledger.operators.dedupe import keep_first
 from storeledger.operators.quality import ERROR, WARNING, Rule, check_rows, quality_report, split_by_rules
+from storeledger.operators.quantiles import exact_median_decimal
 from storeledger.sources.incoming import read_incoming
 
 # Payment types accepted in the normalized store; anything else becomes NULL.
@@ -233,7 +234,7 @@ def quality_by_export_file(spark: SparkSession, source_dir: str) -> DataFrame:
 def fill_missing_unit_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill missing unit prices with the sku's median price and missing payment types."""
     lines = cast_lines(read_incoming(spark, source_dir, "till_lines").where(F.col("bad_line").isNull()))
-    med = exact_decimal_median(lines, "sku", "unit_price")
+    med = exact_median_decimal(lines, "sku", "unit_price")
     filled = lines.join(med, "sku", "left")
     price = F.coalesce(F.col("unit_price"), F.col("_median"))
     return filled.select(
@@ -242,25 +243,3 @@ def fill_missing_unit_price(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.col("payment_type"), F.lit("unknown")).alias("payment_type"),
         (F.col("unit_price").isNull() & F.col("_median").isNotNull()).alias("unit_price_filled"),
     )
-
-
-def exact_decimal_median(df: DataFrame, by: str, value: str) -> DataFrame:
-    """Median per group as DECIMAL(18,2): the middle value, or the two middle values'
-    mean rounded half up, computed on the distinct (group, value) counts."""
-    from pyspark.sql import Window
-
-    counts = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        counts.withColumn("_hi", F.sum("_c").over(ordered))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        .withColumn("_n", F.sum("_c").over(Window.partitionBy(by)))
-    )
-    k_lo = F.floor((F.col("_n") - 1) / 2)
-    k_hi = F.floor(F.col("_n") / 2)
-
-    def pick(k: F.Column) -> F.Column:
-        return F.max(F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col(value)))
-
-    mid = ranked.groupBy(by).agg(pick(k_lo).alias("_a"), pick(k_hi).alias("_b"))
-    return mid.select(by, F.round((F.col("_a") + F.col("_b")) / 2, 2).cast("decimal(18,2)").alias("_median"))

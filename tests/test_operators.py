@@ -78,3 +78,32 @@ def test_build_mart_joins_only_the_dimensions_it_uses(spark):
     out = build_mart(fact, dims, ["shop.city"], [Metric("revenue", lambda: F.sum("revenue")), Metric("n", lambda: F.count(F.lit(1)))])
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([("A", 12.0, 2), ("B", 1.0, 1), (None, 2.0, 1)], key=repr)
     assert "year" not in out.columns and "date_key" not in out.columns
+
+
+def test_exact_quantiles_of_a_hot_group_spread_over_ranges(spark):
+    import random
+
+    rng = random.Random(7)
+    hot = [("hot", float(rng.randint(0, 500))) for _ in range(3000)]
+    cold = [("cold", float(v)) for v in (3, 1, 2)]
+    df = spark.createDataFrame(hot + cold, "grp string, v double")
+
+    def brute(vals, q):
+        vs = sorted(vals)
+        pos = (len(vs) - 1) * q
+        k = int(pos)
+        nxt = vs[min(k + 1, len(vs) - 1)]
+        return vs[k] + (nxt - vs[k]) * (pos - k)
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = {r.grp: r for r in exact_quantiles(df, ["grp"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.9}).collect()}
+            for g, vals in (("hot", [v for _, v in hot]), ("cold", [3.0, 1.0, 2.0])):
+                assert got[g].n == len(vals)
+                assert abs(got[g].q1 - brute(vals, 0.25)) < 1e-9
+                assert abs(got[g].med - brute(vals, 0.5)) < 1e-9
+                assert abs(got[g].q3 - brute(vals, 0.9)) < 1e-9
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
