@@ -167,9 +167,11 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     till_rows = read_incoming(spark, source_dir, "till_lines")
     shops = read_incoming(spark, source_dir, "shops")
     checked = till.classify(till_rows, shops).withColumn("load_id", F.lit(load_id).cast("bigint"))
-    n_read = wh.write(checked.drop("_known_shop"), "quality", "till_checked", ["side"])
+    counts = wh.write_counting(
+        checked.drop("_known_shop"), "quality", "till_checked", ["side"], bad=F.count_if(F.col("side") == "bad")
+    )
+    n_read, n_bad = counts["n"], counts["bad"]
     stored = wh.read("quality", "till_checked")
-    n_bad = stored.where(F.col("side") == "bad").count()
 
     # Normalized store, read from the good side only (partition pruning).
     lines = till.dedupe_lines(till.good_lines(stored)).select(*till.SALES_LINE_COLUMNS, "line_no")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,20 @@ class Warehouse:
         w.parquet(self.path(layer, name))
         return int(obs.get["n"])
 
+    def write_counting(
+        self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None, **metrics: Column
+    ) -> dict[str, int]:
+        """Replace a table and return named counts observed while writing it (``n`` is the row count)."""
+        obs = Observation(f"{layer}.{name}.counts")
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        observed = df.observe(obs, F.count(F.lit(1)).alias("n"), *[m.alias(k) for k, m in metrics.items()])
+        w = observed.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(self.path(layer, name))
+        return {k: int(v) for k, v in obs.get.items()}
+
     def write_partitions(self, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> int:
         """Replace only the partitions present in ``df``; other partitions keep their files."""
         obs = Observation(f"{layer}.{name}.partitions")
