@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.corpus import running_start, stored, table
+from storeledger.llm.corpus import running_start, stored, table, vocabulary
 from storeledger.llm.word_tokens import tokenizer
 
 DIMENSIONS = 4
@@ -116,6 +116,11 @@ def pack(docs: DataFrame, vocabulary_file: str, end_id: int, length: int = 4096)
     )
 
 
-def packed_pieces(spark: SparkSession, source_dir: str, vocabulary_file: str, end_id: int = 2) -> DataFrame:
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32`` in place of the ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def packed_pieces(spark: SparkSession, source_dir: str, vocabulary_file: str | None = None, end_id: int = 2) -> DataFrame:
     """Every piece of every document with its place and checksum."""
-    return pack(table(spark, source_dir, "documents"), vocabulary_file, end_id).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_checksum(pack(table(spark, source_dir, "documents"), vocabulary_file or vocabulary("word_bpe_49k.json"), end_id))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.corpus import table
+from storeledger.llm.corpus import table, vocabulary
 
 SPACE = "▁"
 #: Words kept per Python worker; the memory is forgotten and refilled beyond it.
@@ -144,9 +144,9 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids array<int>, decoded string")
 
 
-def piece_digests(spark: SparkSession, source_dir: str, model_file: str) -> DataFrame:
+def piece_digests(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
-    coded = encode_and_decode(table(spark, source_dir, "documents"), model_file)
+    coded = encode_and_decode(table(spark, source_dir, "documents"), model_file or vocabulary("piece_bpe_32k.model"))
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

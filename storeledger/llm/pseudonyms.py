@@ -10,6 +10,8 @@ Spark expression; texts without digits or ``@`` pass untouched.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,6 +183,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
+def pseudonym_key() -> str:
+    """The secret key in PSEUDONYM_KEY; without one, pseudonyms are only fit for trials."""
+    return os.environ.get("PSEUDONYM_KEY", "trial")
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """All documents' ids and texts after replacement."""
-    return pseudonymise(table(spark, source_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+    return pseudonymise(table(spark, source_dir, "documents"), key or pseudonym_key()).select("doc_id", "text", "n_replaced")

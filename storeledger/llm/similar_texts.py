@@ -100,11 +100,13 @@ def _sketch(docs: DataFrame) -> DataFrame:
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             signatures = [signature(s, a, b).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], ["doc_id", "digest", "signature"]
+                [batch.column(0), batch.column(2), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+                ["doc_id", "text_key", "digest", "signature"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, digest binary, signature binary")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return keyed.mapInArrow(run, f"doc_id {id_type}, text_key bigint, digest binary, signature binary")
 
 
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
@@ -195,7 +197,7 @@ def _exact_links(docs: DataFrame, placed: DataFrame, threshold: float) -> DataFr
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id``, ``class_id``, ``n_links`` and ``kept`` of every row.
+    """``doc_id``, ``class_id``, ``n_links``, ``kept`` and ``text_key`` (a hash of the text) of every row.
 
     Documents are linked when the Jaccard similarity of their five-word
     shingles is at least ``threshold``; linked documents, directly or over
@@ -230,11 +232,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "digest", F.col("first.doc_id").alias("class_id"), F.col("first.node").alias("keep_row"),
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return sketches.select("doc_id", "row", "digest").join(verdicts, "digest").select(
-        "doc_id", "class_id", "n_links", (F.col("row") == F.col("keep_row")).alias("kept")
+    return sketches.select("doc_id", "row", "digest", "text_key").join(verdicts, "digest").select(
+        "doc_id", "class_id", "n_links", (F.col("row") == F.col("keep_row")).alias("kept"), "text_key"
     )
 
 
+def drop_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each class of ``similar_documents``; all columns stay.
+
+    Rows that repeat both id and text of the document kept stay with it.
+    """
+    kept = similar_documents(docs, threshold).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return docs.join(kept, same, "left_semi")
+
+
 def similarity_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and number of links of every document."""
-    return similar_documents(table(spark, source_dir, "documents"))
+    return similar_documents(table(spark, source_dir, "documents")).drop("text_key")

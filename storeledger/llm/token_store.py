@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeledger.llm.corpus import table
+from storeledger.llm.corpus import table, vocabulary
 from storeledger.llm.word_tokens import tokenizer
 from storeledger.session import new_work_dir
 
@@ -213,9 +213,10 @@ def read_token_store(keys: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def stored_token_report(spark: SparkSession, source_dir: str, vocabulary_file: str, end_id: int = 1) -> DataFrame:
+def stored_token_report(spark: SparkSession, source_dir: str, vocabulary_file: str | None = None, end_id: int = 1) -> DataFrame:
     """Store all documents' ids, read them back by key, and report place, length and checksum."""
     folder = new_work_dir(spark, "token-store")
+    vocabulary_file = vocabulary_file or vocabulary("word_bpe_49k.json")
     written = write_token_store(table(spark, source_dir, "documents"), folder, vocabulary_file, end_id)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = (

@@ -97,13 +97,12 @@ def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 400, penalty: float
     return w / scale, float(b - (mean / scale) @ w)
 
 
-def score_quality(docs: DataFrame, max_training: int = 6_000) -> DataFrame:
-    """``doc_id``, ``score`` (probability of a good document) and ``kept`` (at least one half) of every row.
+def fit_quality_model(docs: DataFrame, max_training: int = 6_000) -> tuple[np.ndarray, float]:
+    """Weights and bias of the scorer, learned from the votes on ``docs``.
 
     Labeller reliability is estimated over all documents; the scorer is
-    trained on at most ``max_training`` of them, taken in hash order.  A null
-    text counts as empty.  An empty text, or any text of a corpus in which no
-    labeller has an opinion, keeps the prior's score.
+    trained on at most ``max_training`` of them, taken in hash order.  An
+    empty table gives a scorer that finds nothing wrong.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -115,7 +114,7 @@ def score_quality(docs: DataFrame, max_training: int = 6_000) -> DataFrame:
     voted = stored(docs.select("doc_id", "text").mapInArrow(vote, f"doc_id {id_type}, votes array<int>"), "votes")
     seen = voted.groupBy("votes").count().toPandas()  # at most 3 ** labellers rows
     if not len(seen):
-        return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("kept"))
+        return np.zeros(TRIGRAMS + SHARES, np.float32), 0.0
     patterns = np.array(seen["votes"].tolist())
     posterior = fit_label_model(patterns, seen["count"].to_numpy(float))
     known = {tuple(p): float(g) for p, g in zip(patterns.tolist(), posterior)}
@@ -130,19 +129,45 @@ def score_quality(docs: DataFrame, max_training: int = 6_000) -> DataFrame:
     chosen = F.broadcast(voted.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(max_training))
     sample = docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(features, "good double, x binary").toPandas()
     x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(-1, TRIGRAMS + SHARES)
-    weights, bias = fit_scorer(x, sample["good"].to_numpy())
+    return fit_scorer(x, sample["good"].to_numpy())
+
+
+def _scores(texts: list[str | None], model: tuple[np.ndarray, float]) -> np.ndarray:
+    weights, bias = model
+    logits = np.array([x @ weights + bias for x in _features([t or "" for t in texts])], float)
+    return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
+def score_quality(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``score`` (probability of a good document) and ``kept`` (at least one half) of every row.
+
+    A null text counts as empty.  Rows are scored one by one, so repeated
+    rows score alike.
+    """
+    model = fit_quality_model(docs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = np.array([v @ weights + bias for v in _features([t or "" for t in batch.column(1).to_pylist()])], float)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1).to_pylist(), model))], ["doc_id", "score"])
 
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")
         .withColumn("kept", F.col("score") >= 0.5)
     )
 
 
+def drop_junk(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``score_quality`` rejects; all columns stay."""
+    model, place = fit_quality_model(docs), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place).to_pylist(), model) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents."""
     return score_quality(table(spark, source_dir, "documents"))
