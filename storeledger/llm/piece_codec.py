@@ -47,7 +47,7 @@ class PieceCodec:
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("a piece of this vocabulary spans two words")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, tuple[bytes, str]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """Piece ids of one word with its leading spaces."""
@@ -81,18 +81,20 @@ class PieceCodec:
         return out
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words and compare them with the library."""
+        """Encode new words, compare them with the library, and have it decode them."""
         words = list(words)
         encoded = [self.encode_word(w) for w in words]
         expected = self.library.encode([w[1:] for w in words], num_threads=1)
-        for word, ours, theirs in zip(words, encoded, expected):
+        texts = self.library.decode(encoded, num_threads=1) if words else []
+        for word, ours, theirs, text in zip(words, encoded, expected, texts):
             # The library puts one space before a text that isn't empty.
             if ours != theirs and len(word) > 1:
                 raise ValueError(f"{word!r} gives {ours}; the library gives {theirs}")
-            self.known[word] = np.array(ours, "<i4").tobytes()
+            # Decoding drops the space that encoding put before a text; between words it stays.
+            self.known[word] = np.array(ours, "<i4").tobytes(), " " + text
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
+    def round_trip(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
+        """Ids of each text as little-endian 32-bit integers, and the text they decode to."""
         split = [self.words(t) for t in texts]
         new = {w for words in split for w in words if w not in self.known}
         if len(self.known) + len(new) > MAX_KNOWN_WORDS and self.known:
@@ -100,7 +102,12 @@ class PieceCodec:
             new = {w for words in split for w in words}
         self.learn(new)
         find = self.known.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+        packed, decoded = [], []
+        for words in split:
+            ids, parts = zip(*map(find, words)) if words else ((), ())
+            packed.append(b"".join(ids))
+            decoded.append("".join(parts)[1:])
+        return packed, decoded
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -132,12 +139,9 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model_file)
         for batch in batches:
-            packed = pieces.encode(["" if t is None else t for t in batch.column(1).to_pylist()])
+            packed, decoded = pieces.round_trip([t or "" for t in batch.column(1).to_pylist()])
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
             flat = np.frombuffer(b"".join(packed), "<i4")
-            decoded = pieces.library.decode(
-                [flat[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])], num_threads=1
-            ) if packed else []
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
