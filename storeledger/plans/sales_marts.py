@@ -124,14 +124,14 @@ def ytd_and_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.select(
         "shop_code", "sale_date", "revenue",
         F.sum("revenue").over(ytd).cast("decimal(28,2)").alias("ytd_revenue"),
-        F.avg(F.col("revenue").cast("double")).over(week).alias("moving_avg_7d"),
+        F.avg(F.col("revenue").cast("double")).over(week).alias("ma7_revenue"),
     )
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best-selling products by revenue in each category, ties by sku."""
     nds = products.load_nds_products(spark, source_dir)
-    lines = products.with_category(_lines(spark, source_dir), nds)
+    lines = _lines(spark, source_dir).join(nds.select("sku", "category"), "sku")
     per_sku = lines.groupBy("category", "sku").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("line_total").cast("decimal(28,2)").alias("revenue")
     )

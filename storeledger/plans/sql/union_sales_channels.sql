@@ -1,2 +1,2 @@
 -- uses: channels
-SELECT * FROM channels
+SELECT * EXCLUDE (receipt_id) FROM channels

@@ -1,6 +1,8 @@
 -- uses: web_orders
-WITH g AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS created_month, status, count(*) AS n_orders,
-                  CAST(sum(order_total) AS DECIMAL(28,2)) AS order_revenue FROM web_orders GROUP BY ALL)
-SELECT created_month, status, n_orders, order_revenue, n_orders / sum(n_orders) OVER w AS share_of_month,
-       sum(CASE WHEN status = 'cancelled' THEN n_orders ELSE 0 END) OVER w / sum(n_orders) OVER w AS cancel_rate
-FROM g WINDOW w AS (PARTITION BY created_month)
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS created_month, count(*) AS n_orders,
+       count(*) FILTER (WHERE status = 'paid') AS n_paid, count(*) FILTER (WHERE status = 'delivered') AS n_delivered,
+       count(*) FILTER (WHERE status = 'cancelled') AS n_cancelled, count(*) FILTER (WHERE status = 'refunded') AS n_refunded,
+       count(*) FILTER (WHERE coalesce(status, '') NOT IN ('paid', 'delivered', 'cancelled', 'refunded')) AS n_other,
+       count(*) FILTER (WHERE status IN ('cancelled', 'refunded')) / count(*) AS cancel_rate,
+       CAST(coalesce(sum(order_total) FILTER (WHERE status IN ('paid', 'delivered')), 0) AS DECIMAL(28,2)) AS revenue
+FROM web_orders GROUP BY ALL

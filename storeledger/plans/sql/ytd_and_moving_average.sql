@@ -6,5 +6,5 @@ s AS (SELECT f.shop_code, f.sale_date, coalesce(d.revenue, 0)::DECIMAL(28,2) AS
       FROM f LEFT JOIN d ON f.shop_code = d.shop_code AND f.sale_date = d.sale_date)
 SELECT shop_code, sale_date, revenue,
        CAST(sum(revenue) OVER (PARTITION BY shop_code, year(sale_date) ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS ytd_revenue,
-       CAST(avg(revenue) OVER (PARTITION BY shop_code ORDER BY sale_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE) AS moving_avg_7d
+       CAST(avg(revenue) OVER (PARTITION BY shop_code ORDER BY sale_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE) AS ma7_revenue
 FROM s

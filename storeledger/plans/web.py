@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.time import month_start
 from storeledger.operators.dedupe import keep_first
 from storeledger.plans import till
+from storeledger.session import new_work_dir
 from storeledger.sources.warehouse import Warehouse
 from storeledger.sources.web_api import (
     ORDER_LINE_COLUMNS,
@@ -24,7 +25,9 @@ ORDER_COLUMNS = [
     "order_id", "created_at", "updated_at", "status", "payment", "delivery_city", "pickup_shop", "card_no",
     "n_lines", "order_total", "fetch_id", "batch_id", "order_seq",
 ]
-CHANNEL_COLUMNS = ["channel", "line_key", "receipt_id", "sale_ts", "shop_code", "sku", "quantity", "amount", "status"]
+# The stored order table leaves out where a state was found.
+ORDER_TABLE_COLUMNS = [c for c in ORDER_COLUMNS if c not in ("batch_id", "order_seq")]
+CHANNEL_COLUMNS = ["channel", "line_key", "sale_ts", "shop_code", "card_no", "sku", "quantity", "amount", "status"]
 # Web orders in these final states bring no revenue.
 LOST_STATUSES = ("cancelled", "refunded")
 
@@ -65,6 +68,11 @@ def latest_orders(states: DataFrame) -> DataFrame:
     return keep_first(states.select(*ORDER_COLUMNS), ["order_id"], ["updated_at", "fetch_id", "order_seq"], last=True)
 
 
+def order_table(orders: DataFrame) -> DataFrame:
+    """Orders in the columns of the normalized order table."""
+    return orders.withColumn("n_lines", F.col("n_lines").cast("int")).select(*ORDER_TABLE_COLUMNS)
+
+
 def upsert_orders(stored: DataFrame, batch_states: DataFrame) -> DataFrame:
     """Apply a batch of order states to the stored order table (inserts and overwrites).
 
@@ -81,24 +89,24 @@ def latest_order_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def union_channels(till_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
-    """Till and web sales lines stacked by column name, tagged with their channel."""
+    """Till and web sales lines stacked by column name, tagged with their channel; ``receipt_id`` names the sale."""
     t = till_lines.select(
         F.lit("till").alias("channel"), F.col("line_uuid").alias("line_key"), "receipt_id",
-        F.col("sold_at").alias("sale_ts"), "shop_code", "sku", "quantity", F.col("line_total").alias("amount"),
-        F.lit(None).cast("string").alias("status"),
+        F.col("sold_at").alias("sale_ts"), "shop_code", "card_no", "sku", "quantity", F.col("line_total").alias("amount"),
+        F.lit("sold").alias("status"),
     )
     w = web_lines.select(
         F.lit("web").alias("channel"), F.concat_ws("#", "order_id", F.col("line_seq").cast("string")).alias("line_key"),
         F.col("order_id").alias("receipt_id"), F.col("created_at").alias("sale_ts"), F.col("pickup_shop").alias("shop_code"),
-        "sku", F.col("qty").alias("quantity"), line_amount(F.col("qty"), F.col("price"), F.col("discount")).alias("amount"),
+        "card_no", "sku", F.col("qty").alias("quantity"), line_amount(F.col("qty"), F.col("price"), F.col("discount")).alias("amount"),
         F.col("_status").alias("status"),
     )
-    return t.unionByName(w).select(*CHANNEL_COLUMNS)
+    return t.unionByName(w)
 
 
 def channel_mix(channels: DataFrame) -> DataFrame:
     """Monthly orders, lines and revenue per channel, lost web orders left out."""
-    kept = channels.where(~((F.col("channel") == "web") & F.col("status").isin(*LOST_STATUSES)))
+    kept = channels.where(~((F.col("channel") == "web") & F.coalesce("status", F.lit("")).isin(*LOST_STATUSES)))
     return kept.groupBy(month_start(F.col("sale_ts")).alias("sale_month"), "channel").agg(
         F.count_distinct("receipt_id").alias("n_orders"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -107,45 +115,40 @@ def channel_mix(channels: DataFrame) -> DataFrame:
 
 
 def page_quality(responses: DataFrame) -> DataFrame:
-    """Per fetch run: pages fetched, good, failed, empty, unparseable and repeated, and orders carried."""
+    """Per fetch run: responses by outcome, repeated pages, and the orders that good responses carry."""
     parsed = parse_responses(responses)
-    n_orders = F.when(F.col("reject_reason").isNull(), F.size("p.orders")).otherwise(F.lit(0))
-    per_page = parsed.select("batch_id", "page_no", "reject_reason", n_orders.alias("n_orders"))
-    repeats = responses.groupBy("batch_id", "page_no").agg((F.count(F.lit(1)) - 1).alias("_extra")).groupBy("batch_id").agg(
-        F.sum("_extra").cast("bigint").alias("n_repeated")
+    reason = F.col("reject_reason")
+    fetched = parsed.groupBy("batch_id", "page_no").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(reason.isNull()).alias("ok"),
+        *[F.count_if(reason == r).alias(r) for r in ("http_error", "empty_body", "bad_body")],
+        F.sum(F.when(reason.isNull(), F.size("p.orders"))).alias("orders"),
+    )
+    runs = fetched.groupBy("batch_id").agg(
+        F.sum("fetches").alias("n_fetches"), F.sum("ok").alias("n_ok"), F.sum("http_error").alias("n_http_error"),
+        F.sum("empty_body").alias("n_empty_body"), F.sum("bad_body").alias("n_bad_body"),
+        F.sum(F.col("fetches") - 1).alias("n_repeated"), F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("n_orders"),
     )
-    out = per_page.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.count_distinct("page_no").alias("n_pages"),
-        F.count_if(F.col("reject_reason").isNull()).alias("n_good"),
-        F.count_if(F.col("reject_reason") == "http_error").alias("n_http_error"),
-        F.count_if(F.col("reject_reason") == "empty_body").alias("n_empty_body"),
-        F.count_if(F.col("reject_reason") == "bad_body").alias("n_bad_body"),
-        F.count_if(F.col("reject_reason").isNull() & (F.col("n_orders") == 0)).alias("n_empty_orders"),
-        F.sum("n_orders").cast("bigint").alias("n_orders"),
+    distinct = (
+        parsed.where(reason.isNull()).select("batch_id", F.explode("p.orders.order_id").alias("order_id"))
+        .groupBy("batch_id").agg(F.count_distinct("order_id").alias("n_distinct_orders"))
     )
-    return out.join(repeats, "batch_id")
+    return runs.join(distinct, "batch_id", "left").withColumn("n_distinct_orders", F.coalesce("n_distinct_orders", F.lit(0)))
 
 
 def status_funnel(orders: DataFrame) -> DataFrame:
-    """Orders by month of creation and final status, with the month's cancellation rate."""
-    from pyspark.sql import Window
-
-    month = month_start(F.col("created_at")).alias("created_month")
-    g = orders.groupBy(month, "status").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("order_total").cast("decimal(28,2)").alias("order_revenue")
-    )
-    w = Window.partitionBy("created_month")
-    total = F.sum("n_orders").over(w)
-    cancelled = F.sum(F.when(F.col("status") == "cancelled", F.col("n_orders")).otherwise(F.lit(0))).over(w)
-    return g.select(
-        "created_month", "status", "n_orders", "order_revenue",
-        (F.col("n_orders") / total).alias("share_of_month"), (cancelled / total).alias("cancel_rate"),
+    """One row per month of creation: orders by final status, the share lost and the revenue kept."""
+    status = F.coalesce("status", F.lit(""))
+    known = ["paid", "delivered", "cancelled", "refunded"]
+    return orders.groupBy(month_start(F.col("created_at")).alias("created_month")).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        *[F.count_if(status == s).alias(f"n_{s}") for s in known],
+        F.count_if(~status.isin(*known)).alias("n_other"),
+        (F.count_if(status.isin(*LOST_STATUSES)) / F.count(F.lit(1))).alias("cancel_rate"),
+        F.coalesce(F.sum(F.when(status.isin("paid", "delivered"), F.col("order_total"))), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
     )
 
 
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a source folder, whose web_order_pages table holds the stored responses.
 
@@ -162,23 +165,29 @@ def web_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_web_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The normalized web-order table: one row per order in its latest state."""
-    return latest_orders(order_states(web_order_lines(spark, source_dir)))
+    """Write the normalized web-order table, one row per order in its latest state, and return it."""
+    wh = Warehouse(spark, new_work_dir(spark, "web-orders"))
+    wh.write(latest_orders(order_states(web_order_lines(spark, source_dir))), "nds", "web_orders")
+    return order_table(wh.read("nds", "web_orders"))
 
 
 def web_order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Web orders by creation month and final status, with the cancellation rate."""
-    return status_funnel(upsert_web_orders(spark, source_dir))
+    return status_funnel(latest_orders(order_states(web_order_lines(spark, source_dir))))
+
+
+def _channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return union_channels(till.sales_lines(spark, source_dir), latest_order_lines(web_order_lines(spark, source_dir)))
 
 
 def union_sales_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Till and web-shop sales lines in one table, tagged with their channel."""
-    return union_channels(till.sales_lines(spark, source_dir), latest_order_lines(web_order_lines(spark, source_dir)))
+    return _channels(spark, source_dir).select(*CHANNEL_COLUMNS)
 
 
 def channel_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders and revenue by sales channel."""
-    return channel_mix(union_sales_channels(spark, source_dir))
+    return channel_mix(_channels(spark, source_dir))
 
 
 def web_page_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeledger.plans.web import ORDER_COLUMNS
+from storeledger.plans.web import ORDER_COLUMNS, order_table
 from storeledger.schemas import WEB_ORDER_PAGES
 from storeledger.sources.web_api import order_rows, parse_responses
 from storeledger.streaming.changelog import current_state, epoch_writer
@@ -33,4 +33,4 @@ def start_web_order_stream(
 
 def current_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """The web-order table: each order in its latest state."""
-    return current_state(spark, output_dir, ["order_id"]).select(*ORDER_COLUMNS)
+    return order_table(current_state(spark, output_dir, ["order_id"]))
