@@ -24,7 +24,7 @@ IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)"
-CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
+CARD = r"(?<![\d+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?<=password=|token = \")[0-9a-f]{16,64})(?![A-Za-z0-9])"
 ANY = "|".join([EMAIL, DATE, SOCIAL, IPV4, CARD, PHONE, SECRET])
 
