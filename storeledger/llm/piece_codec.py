@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from storeledger.llm.corpus import table, vocabulary
 
 SPACE = "▁"
-#: Words kept per Python worker; the memory is forgotten and refilled beyond it.
-MAX_KNOWN_WORDS = 1_000_000
+#: Words kept per Python worker. Frequent ones come early; later ones are encoded each time.
+MAX_KNOWN_WORDS = 700_000
+#: Texts split into words at once.
+STEP = 200
 
 _codecs: dict[str, PieceCodec] = {}
 
@@ -95,18 +97,19 @@ class PieceCodec:
 
     def round_trip(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Ids of each text as little-endian 32-bit integers, and the text they decode to."""
-        split = [self.words(t) for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(new) > MAX_KNOWN_WORDS and self.known:
-            self.known.clear()
-            new = {w for words in split for w in words}
-        self.learn(new)
-        find = self.known.__getitem__
         packed, decoded = [], []
-        for words in split:
-            ids, parts = zip(*map(find, words)) if words else ((), ())
-            packed.append(b"".join(ids))
-            decoded.append("".join(parts)[1:])
+        find = self.known.__getitem__
+        for i in range(0, len(texts), STEP):
+            split = [self.words(t) for t in texts[i : i + STEP]]
+            new = {w for words in split for w in words if w not in self.known}
+            self.learn(new)
+            for words in split:
+                ids, parts = zip(*map(find, words)) if words else ((), ())
+                packed.append(b"".join(ids))
+                decoded.append("".join(parts)[1:])
+            if len(self.known) > MAX_KNOWN_WORDS:
+                for word in new:
+                    del self.known[word]
         return packed, decoded
 
     @staticmethod

@@ -38,12 +38,12 @@ BLOCK = 256
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words; those met first are kept."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = out = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        out = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        if len(self) < 300_000:
+            self[word] = out
         return out
 
 

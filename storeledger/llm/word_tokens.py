@@ -11,8 +11,8 @@ import re
 
 import numpy as np
 
-#: Parts kept per Python worker; the memory is forgotten and refilled beyond it.
-MAX_KNOWN_PARTS = 1_500_000
+#: Parts kept per Python worker. Frequent ones come early; later ones are tokenized each time.
+MAX_KNOWN_PARTS = 500_000
 
 _tokenizers: dict[str, PartTokenizer] = {}
 
@@ -44,9 +44,12 @@ class PartTokenizer(dict):
     def _short(self, part: str) -> bytes:
         out = b""
         for stem in self.ASCII_CUT.findall(part.lower()):
-            if stem not in self.stems:
-                self.stems[stem] = self._pack([t.id for t in self.model.tokenize(stem)])
-            out += self.stems[stem]
+            ids = self.stems.get(stem)
+            if ids is None:
+                ids = self._pack([t.id for t in self.model.tokenize(stem)])
+                if len(self.stems) < MAX_KNOWN_PARTS:
+                    self.stems[stem] = ids
+            out += ids
         return out
 
     def __missing__(self, part: str) -> bytes:
@@ -54,16 +57,14 @@ class PartTokenizer(dict):
             ids = self._short(part)
         else:
             ids = self._pack(self.library.encode(part, add_special_tokens=False).ids)
-        self[part] = ids
+        if len(self) < MAX_KNOWN_PARTS:
+            self[part] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, packed as ``dtype``; a null text has none."""
         if not text:
             return b""
-        if len(self) + len(self.stems) > MAX_KNOWN_PARTS:
-            self.clear()
-            self.stems = {"": b""}
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
