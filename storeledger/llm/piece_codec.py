@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ class PieceCodec:
         find = self.known.__getitem__
         for i in range(0, len(texts), STEP):
             split = [self.words(t) for t in texts[i : i + STEP]]
-            new = {w for words in split for w in words if w not in self.known}
+            new = set(chain.from_iterable(split)).difference(self.known)
             self.learn(new)
             for words in split:
                 ids, parts = zip(*map(find, words)) if words else ((), ())
