@@ -24,15 +24,19 @@ class Rule:
         return F.coalesce(self.checked & self.failed, F.lit(False))
 
 
-def check_rows(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
-    """(table_name, rule, severity, n_checked, n_failed) per rule, all rules in one aggregate."""
+def check_rows(df: DataFrame, table_name: str, rules: Sequence[Rule], batch: Column | None = None) -> DataFrame:
+    """(table_name, rule, severity, n_checked, n_failed) per rule, all rules in one aggregate.
+
+    With ``batch``, rows are counted per value of it, which comes as column ``batch``.
+    """
     aggs = []
     for i, r in enumerate(rules):
         aggs += [
             F.count_if(F.coalesce(r.checked, F.lit(False))).alias(f"c{i}"),
             F.count_if(r.fails()).alias(f"f{i}"),
         ]
-    one = df.agg(*aggs)
+    by = [] if batch is None else [batch.alias("batch")]
+    one = df.groupBy(*by).agg(*aggs)
     rows = F.inline(
         F.array(
             *[
@@ -45,7 +49,7 @@ def check_rows(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFra
             ]
         )
     )
-    return one.select(rows)
+    return one.select(*["batch"][: len(by)], rows)
 
 
 def quality_report(results: DataFrame, stop_below: float = 0.99) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from storeledger.plans import batch_load, checks, dds, exports, loads, members, products, sales_marts, till, web
+from storeledger.plans import (
+    batch_load, checks, customers, dds, exports, loads, members, products, quality_results, sales_marts, till, web,
+)
 
 JOBS = {
     "cast_till_lines": till.cast_till_lines,
@@ -14,6 +16,11 @@ JOBS = {
     "quality_by_export_file": till.quality_by_export_file,
     "fill_missing_unit_price": till.fill_missing_unit_price,
     "load_nds_products": products.load_nds_products,
+    "products_bought_together": customers.products_bought_together,
+    "like_for_like_growth": customers.like_for_like_growth,
+    "member_value_segments": customers.member_value_segments,
+    "load_nds_members": members.load_nds_members,
+    "store_quality_results": quality_results.store_quality_results,
     "kpi_summary": sales_marts.kpi_summary,
     "revenue_rollup_city_shop": sales_marts.revenue_rollup_city_shop,
     "daily_revenue_series": sales_marts.daily_revenue_series,

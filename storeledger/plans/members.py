@@ -13,9 +13,12 @@ from storeledger.operators.history import diff_consecutive, fold_history
 from storeledger.operators.keys import assign_keys
 from storeledger.operators.quality import ERROR, WARNING, Rule, check_rows, quality_report
 from storeledger.plans import till
+from storeledger.session import new_work_dir
 from storeledger.sources.incoming import read_incoming
+from storeledger.sources.warehouse import Warehouse
 
 TRACKED = ["tier", "city", "email"]
+MEMBER_ATTRIBUTES = ["full_name", "gender", "birth_date", "city", "tier", "email", "phone", "signup_date", "marketing_opt_in"]
 # Loyalty tiers from lowest to highest.
 TIER_ORDER = ["basic", "silver", "gold", "platinum"]
 GENDERS = ["M", "F"]
@@ -31,8 +34,8 @@ def tracked_values(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_members_from(snapshots: DataFrame) -> DataFrame:
-    """Cleaned register rows, repeats kept; cleaning twice changes nothing."""
+def clean_members_from(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned register rows, repeats kept, with the ``keep`` columns unchanged; cleaning twice changes nothing."""
     cleaned = tracked_values(snapshots).withColumns({
         "full_name": title_words(F.col("full_name")),
         "gender": clean_token(F.col("gender"), "upper", [""]),
@@ -41,7 +44,7 @@ def clean_members_from(snapshots: DataFrame) -> DataFrame:
     failed = parse.cast_failed(F.col("birth_date"), F.col("_birth"))
     return cleaned.select(
         "snapshot_date", "card_no", "full_name", "gender", F.col("_birth").alias("birth_date"), "city", "tier", "email",
-        F.array_compact(F.array(F.when(failed, F.lit("birth_date")))).alias("cast_errors"),
+        F.array_compact(F.array(F.when(failed, F.lit("birth_date")))).alias("cast_errors"), *keep,
     )
 
 
@@ -58,6 +61,33 @@ def member_states(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def member_table_from(snapshots: DataFrame) -> DataFrame:
+    """Each card's latest cleaned register row with the first and last snapshot that hold it.
+
+    Of differing rows in one snapshot the smallest (tier, city, email) is
+    used, then the smallest of the other attributes, NULLs last.
+    """
+    rows = clean_members_from(snapshots, ("phone", "signup_date", "marketing_opt_in"))
+    return merge_members(rows.withColumns({"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")}))
+
+
+def merge_members(rows: DataFrame) -> DataFrame:
+    """One row per card out of member rows that each cover ``first_seen`` to ``last_seen``.
+
+    Merging is associative, so snapshots may be applied in any order or twice.
+    """
+    rest = [c for c in MEMBER_ATTRIBUTES if c not in TRACKED]
+    order = F.struct(
+        (-F.unix_date("last_seen")).alias("age"),
+        *[x for c in [*TRACKED, *rest] for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))],
+    )
+    merged = rows.groupBy("card_no").agg(
+        F.min_by(F.struct(*MEMBER_ATTRIBUTES), order).alias("v"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    )
+    return merged.select("card_no", "v.*", "first_seen", "last_seen")
+
+
 def member_history_from(snapshots: DataFrame) -> DataFrame:
     """Type-2 member versions from all full snapshots."""
     h = fold_history(member_states(snapshots), "card_no", "snapshot_date", TRACKED)
@@ -151,6 +181,22 @@ def member_churn_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def load_nds_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the normalized member table snapshot by snapshot and return it with who is still registered."""
+    wh = Warehouse(spark, new_work_dir(spark, "members"))
+    snapshots = _snapshots(spark, source_dir)
+    stored = None
+    # One date per delivered register; each version of the table is a new folder.
+    for (date,) in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
+        new = member_table_from(snapshots.where(F.col("snapshot_date") == date))
+        wh.write(new if stored is None else merge_members(stored.unionByName(new)), "nds", f"members/{date}")
+        stored = wh.read("nds", f"members/{date}")
+    if stored is None:
+        stored = member_table_from(snapshots)
+    newest = stored.select(F.max("last_seen")).scalar()
+    return stored.withColumn("is_active", F.col("last_seen") == newest)
+
+
 def load_member_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type-2 member history from all register snapshots."""
     return member_history_from(_snapshots(spark, source_dir))

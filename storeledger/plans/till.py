@@ -200,15 +200,19 @@ def nds_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return receipts_from(sales_lines(spark, source_dir))
 
 
-def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All till-line rules in one pass, with pass rates and the stop verdict."""
+def check_till_lines(spark: SparkSession, source_dir: str, batch: F.Column | None = None) -> DataFrame:
+    """Checked and failed till lines per rule of the quality gate, also per ``batch`` if given."""
     till = read_incoming(spark, source_dir, "till_lines")
     shops = read_incoming(spark, source_dir, "shops")
     skus = read_incoming(spark, source_dir, "product_catalog").select(F.col("sku").alias("_cat_sku")).distinct()
     typed = _with_shop_known(_typed(till), shops)
     typed = typed.join(skus, typed.sku == skus._cat_sku, "left")
-    results = check_rows(typed, "till_lines", gate_rules(F.col("_cat_sku").isNotNull()))
-    return quality_report(results)
+    return check_rows(typed, "till_lines", gate_rules(F.col("_cat_sku").isNotNull()), batch)
+
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All till-line rules in one pass, with pass rates and the stop verdict."""
+    return quality_report(check_till_lines(spark, source_dir))
 
 
 def quality_by_export_file(spark: SparkSession, source_dir: str) -> DataFrame:

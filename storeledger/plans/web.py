@@ -104,10 +104,14 @@ def union_channels(till_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
     return t.unionByName(w)
 
 
+def kept_sales(channels: DataFrame) -> DataFrame:
+    """Sales lines of all channels without those of cancelled or refunded web orders."""
+    return channels.where(~((F.col("channel") == "web") & F.coalesce("status", F.lit("")).isin(*LOST_STATUSES)))
+
+
 def channel_mix(channels: DataFrame) -> DataFrame:
     """Monthly orders, lines and revenue per channel, lost web orders left out."""
-    kept = channels.where(~((F.col("channel") == "web") & F.coalesce("status", F.lit("")).isin(*LOST_STATUSES)))
-    return kept.groupBy(month_start(F.col("sale_ts")).alias("sale_month"), "channel").agg(
+    return kept_sales(channels).groupBy(month_start(F.col("sale_ts")).alias("sale_month"), "channel").agg(
         F.count_distinct("receipt_id").alias("n_orders"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("amount").cast("decimal(28,2)").alias("revenue"),
@@ -176,18 +180,19 @@ def web_order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_funnel(latest_orders(order_states(web_order_lines(spark, source_dir))))
 
 
-def _channels(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Till and web-shop sales lines with the receipt or order they belong to."""
     return union_channels(till.sales_lines(spark, source_dir), latest_order_lines(web_order_lines(spark, source_dir)))
 
 
 def union_sales_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Till and web-shop sales lines in one table, tagged with their channel."""
-    return _channels(spark, source_dir).select(*CHANNEL_COLUMNS)
+    return sales_by_channel(spark, source_dir).select(*CHANNEL_COLUMNS)
 
 
 def channel_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders and revenue by sales channel."""
-    return channel_mix(_channels(spark, source_dir))
+    return channel_mix(sales_by_channel(spark, source_dir))
 
 
 def web_page_quality(spark: SparkSession, source_dir: str) -> DataFrame:
