@@ -21,6 +21,7 @@ JOBS = {
     "member_value_segments": customers.member_value_segments,
     "load_nds_members": members.load_nds_members,
     "store_quality_results": quality_results.store_quality_results,
+    "load_dds_fact_web_orders": dds.load_dds_fact_web_orders,
     "kpi_summary": sales_marts.kpi_summary,
     "revenue_rollup_city_shop": sales_marts.revenue_rollup_city_shop,
     "daily_revenue_series": sales_marts.daily_revenue_series,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.time import date_key, iso_weekday, month_start
 from storeledger.operators.keys import assign_keys
 from storeledger.operators.star import Dimension, Metric, build_mart
-from storeledger.plans import members, products, sales_marts, till
+from storeledger.plans import members, products, sales_marts, till, web
 from storeledger.session import new_work_dir
 from storeledger.sources.incoming import read_incoming
 from storeledger.sources.warehouse import Warehouse, now
@@ -125,6 +125,22 @@ def fact_sales_from(
     )
 
 
+def fact_web_orders_from(order_lines: DataFrame, dim_shop: DataFrame, dim_product: DataFrame, dim_member: DataFrame) -> DataFrame:
+    """The web-sales fact: the lines of each order's latest state, with the keys of the shared dimensions."""
+    lines = web.latest_order_lines(order_lines).withColumn("sale_date", F.to_date("created_at"))
+    shop = dim_shop.where(F.col("shop_sk") >= 0).select(F.col("shop_code").alias("pickup_shop"), "shop_sk")
+    prod = dim_product.where(F.col("product_sk") >= 0).select("sku", "product_sk")
+    versions = dim_member.where(F.col("member_sk") >= 0).select("member_sk", "card_no", "valid_from", "valid_to")
+    j = members.version_at(lines.join(shop, "pickup_shop", "left").join(prod, "sku", "left"), versions, "sale_date")
+    keys = {"shop_sk": "shop_sk", "product_sk": "product_sk", "member_sk": "h_member_sk"}
+    return j.select(
+        "order_id", F.col("line_seq").cast("int").alias("line_seq"), date_key(F.col("sale_date")).alias("date_key"),
+        *[F.coalesce(F.col(c), F.lit(UNKNOWN_KEY)).cast("bigint").alias(k) for k, c in keys.items()],
+        F.col("_status").alias("status"), F.col("qty").cast("decimal(12,3)").alias("quantity"),
+        web.line_amount(F.col("qty"), F.col("price"), F.col("discount")).alias("revenue"),
+    )
+
+
 # Headline sales metrics of the star schema; distinct counts are recomputed per grouping.
 SALES_METRICS = [
     Metric("n_lines", lambda: F.count(F.lit(1))),
@@ -234,6 +250,25 @@ def load_dds_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("dds", "fact_sales").select(*FACT_COLUMNS)
 
 
+def load_dds_fact_web_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the web-order lines by fetch run, load their fact beside the shared dimensions, and return it.
+
+    A fetch run that is loaded again replaces its own partition, and the fact
+    takes each order's latest state over all of them.
+    """
+    wh = Warehouse(spark, new_work_dir(spark, "web-fact"))
+    wh.write_partitions(web.web_order_lines(spark, source_dir), "nds", "web_order_lines", ["batch_id"])
+    lines = wh.read("nds", "web_order_lines")
+    sold = till.sales_lines(spark, source_dir).select("sold_at")
+    wh.write(dim_date_from(sold.unionByName(lines.select(F.col("created_at").alias("sold_at")))), "dds", "dim_date")
+    wh.write(dim_shop(spark, source_dir), "dds", "dim_shop")
+    wh.write(products.dim_product(spark, source_dir), "dds", "dim_product")
+    wh.write(members.dim_member_from(members.load_member_history(spark, source_dir)), "dds", "dim_member")
+    dims = [wh.read("dds", d) for d in ("dim_shop", "dim_product", "dim_member")]
+    wh.write(fact_web_orders_from(lines, *dims), "dds", "fact_web_orders")
+    return wh.read("dds", "fact_web_orders")
+
+
 def flagship_revenue_by_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, lines and receipts by shop city and sale year, through every layer."""
     wh = build_warehouse(spark, source_dir).warehouse
