@@ -14,7 +14,7 @@ import numpy as np
 #: Parts kept per Python worker. Frequent ones come early; later ones are tokenized each time.
 MAX_KNOWN_PARTS = 500_000
 
-_tokenizers: dict[str, PartTokenizer] = {}
+_tokenizers: dict[tuple[str, int], PartTokenizer] = {}
 
 
 class PartTokenizer(dict):
@@ -23,10 +23,11 @@ class PartTokenizer(dict):
     #: How the vocabulary's own split pattern cuts a lower-case ASCII part.
     ASCII_CUT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
-    def __init__(self, vocabulary_file: str):
+    def __init__(self, vocabulary_file: str, max_parts: int = MAX_KNOWN_PARTS):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.max_parts = max_parts
         self.library = Tokenizer.from_file(vocabulary_file)
         size = self.library.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -57,7 +58,7 @@ class PartTokenizer(dict):
             ids = self._short(part)
         else:
             ids = self._pack(self.library.encode(part, add_special_tokens=False).ids)
-        if len(self) < MAX_KNOWN_PARTS:
+        if len(self) < self.max_parts:
             self[part] = ids
         return ids
 
@@ -68,8 +69,9 @@ class PartTokenizer(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def tokenizer(vocabulary_file: str) -> PartTokenizer:
-    """The tokenizer of a vocabulary file, loaded once per Python worker."""
-    if vocabulary_file not in _tokenizers:
-        _tokenizers[vocabulary_file] = PartTokenizer(vocabulary_file)
-    return _tokenizers[vocabulary_file]
+def tokenizer(vocabulary_file: str, max_parts: int = MAX_KNOWN_PARTS) -> PartTokenizer:
+    """The tokenizer of a vocabulary file that remembers up to ``max_parts``, loaded once per Python worker."""
+    key = vocabulary_file, max_parts
+    if key not in _tokenizers:
+        _tokenizers[key] = PartTokenizer(vocabulary_file, max_parts)
+    return _tokenizers[key]
