@@ -163,11 +163,14 @@ class LoadResult:
     log: list[dict] = field(default_factory=list)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = None, load_id: int = 1) -> LoadResult:
+def build_warehouse(
+    spark: SparkSession, source_dir: str, root: str | None = None, load_id: int = 1, skip: tuple[str, ...] = ()
+) -> LoadResult:
     """Load the incoming tables of ``source_dir`` through every layer into a warehouse at ``root``.
 
     The incoming till table already holds the landed exports as text
-    columns, so it serves as the staging table.
+    columns, so it serves as the staging table.  ``skip`` names tables that
+    no other table is built from and the caller doesn't need.
     """
     wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
     result = LoadResult(wh)
@@ -193,7 +196,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     lines = till.dedupe_lines(till.good_lines(stored)).select(*till.SALES_LINE_COLUMNS, "line_no")
     n_lines = wh.write(lines.withColumn("sale_month", month_start(F.col("sold_at"))), "nds", "receipt_lines", ["sale_month"])
     nds_lines = wh.read("nds", "receipt_lines").drop("sale_month", "line_no")
-    wh.write(till.receipts_from(nds_lines), "nds", "receipts")
+    if "receipts" not in skip:
+        wh.write(till.receipts_from(nds_lines), "nds", "receipts")
     wh.write(products.load_nds_products(spark, source_dir), "nds", "products")
     wh.write(shops, "nds", "shops")
     wh.write(members.member_states(read_incoming(spark, source_dir, "member_snapshots")), "nds", "member_states")
@@ -217,9 +221,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     # Marts from the stored star schema.
     t2 = now()
     stored = wh.read("dds", "fact_sales")
-    n_mart = wh.write(city_year_mart(stored, wh.read("dds", "dim_shop"), wh.read("dds", "dim_date")), "marts", "revenue_by_city_year")
-    daily = sales_marts.daily_mart_from(products.with_category(nds_lines.withColumn("sale_date", F.to_date("sold_at")), wh.read("nds", "products")))
-    wh.write(daily.withColumn("sale_month", month_start(F.col("sale_date"))), "marts", "daily_sales", ["sale_month"])
+    n_mart = 0
+    if "revenue_by_city_year" not in skip:
+        n_mart += wh.write(city_year_mart(stored, wh.read("dds", "dim_shop"), wh.read("dds", "dim_date")), "marts", "revenue_by_city_year")
+    if "daily_sales" not in skip:
+        daily = sales_marts.daily_mart_from(products.with_category(nds_lines.withColumn("sale_date", F.to_date("sold_at")), wh.read("nds", "products")))
+        n_mart += wh.write(daily.withColumn("sale_month", month_start(F.col("sale_date"))), "marts", "daily_sales", ["sale_month"])
     log("marts", t2, n_fact, n_mart, 0)
     wh.append_log(result.log)
     return result
@@ -246,7 +253,7 @@ def dim_line_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_dds_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the layered load and return the stored sales fact."""
-    wh = build_warehouse(spark, source_dir).warehouse
+    wh = build_warehouse(spark, source_dir, skip=("receipts", "revenue_by_city_year", "daily_sales")).warehouse
     return wh.read("dds", "fact_sales").select(*FACT_COLUMNS)
 
 
@@ -271,7 +278,7 @@ def load_dds_fact_web_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flagship_revenue_by_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, lines and receipts by shop city and sale year, through every layer."""
-    wh = build_warehouse(spark, source_dir).warehouse
+    wh = build_warehouse(spark, source_dir, skip=("receipts", "daily_sales")).warehouse
     return wh.read("marts", "revenue_by_city_year").select("city", "year", "n_lines", "n_receipts", "revenue")
 
 
@@ -285,7 +292,7 @@ def refresh_daily_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_nds_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line counts and revenue of the normalized store against the sales fact, month by month."""
-    wh = build_warehouse(spark, source_dir).warehouse
+    wh = build_warehouse(spark, source_dir, skip=("receipts", "revenue_by_city_year", "daily_sales")).warehouse
     left = wh.read("nds", "receipt_lines").drop("line_no").groupBy(month_start(F.col("sold_at")).alias("sale_month")).agg(
         F.count(F.lit(1)).alias("n_left"), F.sum("line_total").alias("revenue_left")
     )
