@@ -36,8 +36,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Sequences of 4,096 tokens, neighbours in vocabulary next to each other."""
-    return curve_packing.with_checksum(curve_packing.pack(docs, vocabulary("word_bpe_49k.json"), end_id=2))
+    """Sequences of 4,096 tokens, neighbours in vocabulary next to each other, with the token ids and their checksum."""
+    return curve_packing.pack(docs, vocabulary("word_bpe_49k.json"), end_id=2).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

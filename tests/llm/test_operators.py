@@ -5,11 +5,13 @@ from __future__ import annotations
 import collections
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storeledger.llm import (
     curve_packing, decision_list, exact_copies, license_scan, piece_codec,
     pseudonyms, repeated_passages, similar_texts, token_store, weak_quality,
@@ -83,6 +85,15 @@ def test_packed_pieces_hold_every_id_once(docs, odd, texts):
     assert curve_packing.pack(odd, vocabulary("word_bpe_49k.json"), 2).count() == 4
 
 
+def test_pipeline_keeps_the_token_ids(spark, docs, texts):
+    found = collections.defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        assert r.ids_crc32 == zlib.crc32(r.ids)
+        found[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
+    for i, text in enumerate(texts):
+        assert sum((ids for _, ids in sorted(found[i * 3])), []) == [*_ids(text), 2]
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = curve_packing.hilbert_key(points, 3)
