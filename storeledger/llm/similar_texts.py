@@ -2,12 +2,13 @@
 
 1. Every text becomes its shingle set's MinHash signature; texts with equal
    sets count as copies and go on as one.
-2. Signatures that agree on a whole band share a bucket.  Each bucket
-   compares its members with one of them, drawn anew for each band, so a
-   large bucket costs one comparison a member.
+2. Signatures that agree on a whole band share a bucket.  Each bucket first
+   compares its members with one of them, drawn anew for each band, which
+   joins most texts at one comparison a member.  Buckets whose members are
+   still apart then compare all of them, a block against another at a time.
 3. A comparison reads the MinHash values step by step and stops once the
    posterior probability of reaching the threshold is negligible.
-4. Texts joined by what is left form candidate groups.  In each, all
+4. Texts joined by either comparison form candidate groups.  In each, all
    similarities are computed exactly, a block of texts against another at a
    time, and only counts and a spanning tree leave the task.
 """
@@ -33,8 +34,8 @@ HASHES = BANDS * BAND_ROWS
 STEP = 13
 #: A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-4
-#: Texts in one block of exact comparisons.
-BLOCK = 256
+#: Texts in one block of exact comparisons, and in one of signature comparisons.
+BLOCK, SIGNATURE_BLOCK = 256, 1024
 
 
 class _WordHashes(dict):
@@ -109,11 +110,16 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(run, f"doc_id {id_type}, text_key bigint, digest binary, signature binary")
 
 
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of rows of ``texts`` that may reach the threshold."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """``row`` and ``bucket`` of every text and band."""
     width = 4 * BAND_ROWS
     band = lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width)))
-    members = texts.select("row", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
+    return texts.select("row", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
+
+
+def _led(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of a text and the drawn one of its bucket that may reach the threshold."""
+    members = _buckets(texts)
     leaders = (
         members.groupBy("bucket")
         .agg(F.min(F.struct(F.xxhash64("row", "bucket").alias("draw"), "row")).alias("first"), F.count("*").alias("n"))
@@ -136,6 +142,68 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(prune, "a bigint, b bigint")
 
 
+def _anchors(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is connected with."""
+    anchor, before = np.arange(len(linked), dtype=np.int32), None
+    while before is None or (anchor != before).any():
+        before = anchor
+        anchor = np.minimum(anchor, np.where(linked, anchor, np.int32(len(linked))).min(1, initial=len(linked)))
+    return anchor
+
+
+def _may_reach(left: np.ndarray, right: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which signatures of ``left`` may reach the threshold with which of ``right``."""
+    x, y = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)
+    matches, out = np.zeros((len(left), len(right)), np.uint8), np.ones((len(left), len(right)), bool)
+    for look, enough in enumerate(least):
+        for i in range(look * STEP, (look + 1) * STEP):
+            matches += x[i][:, None] == y[i]
+        out &= matches >= enough
+        if not out.any():
+            break
+    return out
+
+
+def _joined_in_buckets(texts: DataFrame, near: DataFrame, threshold: float) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all texts sharing a bucket that may reach the threshold.
+
+    ``near`` has the groups found so far.  A bucket inside one group has
+    nothing to add, and one of two texts has compared them.
+    """
+    least = least_matches(threshold)
+
+    def compare(group: pa.Table) -> pa.Table:
+        rows, block = group["row"].to_numpy(), group["block"].to_numpy()
+        signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        low, high = (np.flatnonzero(block == group[c][0].as_py()) for c in ("low", "high"))
+        linked = np.zeros((len(rows), len(rows)), bool)
+        linked[np.ix_(low, high)] = _may_reach(signatures[low], signatures[high], least)
+        anchor = _anchors(linked | linked.T)
+        joined = np.flatnonzero(anchor != np.arange(len(rows)))
+        return pa.table({"a": rows[joined], "b": rows[anchor[joined]]})
+
+    members = _buckets(texts).join(near.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    apart = (
+        members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"))
+        .where("n > 2 and first <> last").select("bucket", F.ceil(F.col("n") / SIGNATURE_BLOCK).alias("blocks"))
+    )
+    tasks = (
+        members.join(apart, "bucket").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("row", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return (
+        tasks.join(texts.select("row", "signature"), "row")
+        .groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    )
+
+
+def _candidate_groups(texts: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``root`` of the texts that may reach the threshold with another, directly or over others."""
+    near = components(_led(texts, threshold))
+    return components(near.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_joined_in_buckets(texts, near, threshold)))
+
+
 def _links(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which sets of ``left`` reach the threshold with which of ``right``."""
     every, count = np.unique(np.concatenate(left + right), return_counts=True)
@@ -179,11 +247,7 @@ def _exact_links(docs: DataFrame, placed: DataFrame, threshold: float) -> DataFr
         linked[np.ix_(low, high)] = _links([sets[i] for i in low], [sets[i] for i in high], threshold)
         linked |= linked.T
         np.fill_diagonal(linked, False)
-        anchor, before = np.arange(len(nodes)), None
-        while before is None or (anchor != before).any():
-            before = anchor
-            anchor = np.minimum(anchor, np.where(linked, anchor, len(nodes)).min(1))
-        return pa.table({"node": nodes, "n": linked @ copies, "anchor": nodes[anchor]})
+        return pa.table({"node": nodes, "n": linked @ copies, "anchor": nodes[_anchors(linked)]})
 
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
@@ -214,7 +278,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select("digest", "copies", "s.doc_id", "s.row", "s.signature"),
         "distinct-texts",
     )
-    near = components(_candidates(texts, threshold))
+    near = _candidate_groups(texts, threshold)
     grouped = near.union(near.select(F.col("root").alias("node"), "root").distinct())
     sizes = grouped.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = texts.select(F.col("row").alias("node"), "doc_id", "digest", "copies")

@@ -164,6 +164,25 @@ def test_similar_documents(docs, odd, texts):
     assert similar_texts.drop_similar(odd).columns == odd.columns
 
 
+def test_links_in_a_large_family_of_near_copies(spark):
+    """Most variants of one text are alike only to the text itself, at 0.815."""
+    draw, words = random.Random(8), _prose(9, 200).split()
+    family = [words]
+    for i in range(3000):
+        places = draw.sample(range(4, 196, 6), 4)
+        family.append([f"new{i}x{j}" if j in places else w for j, w in enumerate(words)])
+    sets = [_runs(" ".join(f)) for f in family]
+    shared = sorted(sets[0])
+    held = np.array([[w in s for w in shared] for s in sets], np.float32)
+    common, sizes = held @ held.T, np.array([len(s) for s in sets])
+    links = (common >= 0.8 * (sizes[:, None] + sizes - common)).sum(1) - 1
+    assert links[0] == 3000 and np.median(links) < 10
+    rows = spark.createDataFrame([(i, " ".join(f)) for i, f in enumerate(family)], "doc_id long, text string").repartition(8)
+    got = _by_id(similar_texts.similar_documents(rows))
+    assert [got[i].n_links for i in range(len(family))] == links.tolist()
+    assert {r.class_id for r in got.values()} == {0}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     rows = ["Call +1 (316) 555-2121, card 4111 1111 1111 1111.", "+1 (316) 555-2121 born 1990-02-28", "31.02.1999 4111111111111112 1.2.3.400", None, ""]
