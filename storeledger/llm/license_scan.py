@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +112,9 @@ class Scanner:
     """Finds stretches of a text that cover at least ``least`` of a template."""
 
     def __init__(self, templates: Mapping[str, str], least: float):
-        self.least = least
         self.templates = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+        # Nine digits keep a coverage of exactly the threshold.
+        self.needed = {name: ceil(round(least * len(words), 9)) for name, words in self.templates.items()}
         self.words = {name: frozenset(words) for name, words in self.templates.items()}
         self.all_words = frozenset().union(*self.words.values())
 
@@ -124,25 +126,25 @@ class Scanner:
         for name, template in self.templates.items():
             # Missing words of the template can't be covered.
             missing = self.words[name] - present
-            if template and sum(w in missing for w in template) <= (1 - self.least) * len(template):
+            if template and sum(w not in missing for w in template) >= self.needed[name]:
                 wanted.append(name)
         if not wanted:
             return
         spans = [m.span() for m in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
         for name in wanted:
-            template, known = self.templates[name], self.words[name]
+            template, known, needed = self.templates[name], self.words[name], self.needed[name]
             size = len(template) + max(2, len(template) // 4)
             hits = np.concatenate([[0], np.cumsum([w in known for w in words])])
             starts = np.arange(len(words))
             inside = hits[np.minimum(starts + size, len(words))] - hits[starts]
-            enough = np.flatnonzero(inside >= self.least * len(template))
+            enough = np.flatnonzero(inside >= needed)
             end = 0
             for start in enough.tolist():
                 if start < end or words[start] not in known:
                     continue
                 pairs = align(words[start : start + size], template)
-                if len(pairs) < self.least * len(template):
+                if len(pairs) < needed:
                     continue
                 # A later start may cover more of the same notice.
                 for later in range(start + 1, min(start + len(template), len(words))):

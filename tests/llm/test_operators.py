@@ -202,6 +202,12 @@ def test_license_notices(spark):
     assert found[0].notice == notice.rstrip(".") and found[0].coverage == 1
 
 
+@pytest.mark.parametrize("notice", ["Licensed under the MIT License", "Distributed under the MIT License"])
+def test_license_notice_at_exactly_the_threshold(notice):
+    found = list(license_scan.Scanner(license_scan.NOTICES, 0.8).scan(notice))
+    assert [(name, coverage) for name, coverage, _, _ in found] == [("MIT", 0.8)]
+
+
 def test_counts_of_repeated_windows(spark):
     words = [f"w{i}" for i in range(30)]
     text = " ".join([*words, *words[:9]]) + "\n \nend\nend"
