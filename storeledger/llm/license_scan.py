@@ -31,6 +31,17 @@ NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "ISC header": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
@@ -51,6 +62,17 @@ NOTICES = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."
     ),
+    **{
+        f"{name} header": (
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+            f"Public License as published by the Free Software Foundation, either version {version} of the License, or "
+            "(at your option) any later version."
+        )
+        for name, work, kind, version in (
+            ("GPL-2.0", "program", "General", "2"), ("LGPL-2.1", "library", "Lesser General", "2.1"),
+            ("LGPL-3.0", "library", "Lesser General", "3"), ("AGPL-3.0", "program", "Affero General", "3"),
+        )
+    },
     "MPL-2.0 header": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
@@ -118,8 +140,17 @@ class Scanner:
         self.words = {name: frozenset(words) for name, words in self.templates.items()}
         self.all_words = frozenset().union(*self.words.values())
 
-    def scan(self, text: str) -> Iterator[tuple[str, float, int, int]]:
-        """(template, coverage, first character, end) of each notice, without overlaps per template."""
+    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
+        """(template, coverage, first character, end) of each notice; of overlapping ones, that with most template words."""
+        words = lambda found: found[1] * len(self.templates[found[0]])
+        out: list[tuple[str, float, int, int]] = []
+        for found in sorted(self._matches(text), key=lambda f: (-round(words(f)), -f[1])):
+            if all(found[3] <= first or end <= found[2] for _, _, first, end in out):
+                out.append(found)
+        return sorted(out, key=lambda f: f[2])
+
+    def _matches(self, text: str) -> Iterator[tuple[str, float, int, int]]:
+        """Notices of each template, without overlaps per template."""
         lower = text.lower()
         present = self.all_words.intersection(WORD.findall(lower))
         wanted = []
@@ -152,6 +183,9 @@ class Scanner:
                         better = align(words[later : later + size], template)
                         if len(better) > len(pairs):
                             start, pairs = later, better
+                # Another number is another version of the license.
+                if not {w for w in template if w.isdigit()} <= {template[j] for _, j in pairs}:
+                    continue
                 first, end = start + pairs[0][0], start + pairs[-1][0] + 1
                 yield name, len(pairs) / len(template), spans[first][0], spans[end - 1][1]
 
@@ -159,10 +193,10 @@ class Scanner:
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
     """One row per notice found: ``doc_id``, ``license``, ``coverage``, ``first`` and ``end`` (characters) and ``notice``.
 
-    Whole texts are read; case and punctuation don't count.  A notice may
-    match several templates and is listed for each.  Null and empty texts,
-    and an empty set of templates, give no rows; repeated rows are each
-    listed.
+    Whole texts are read; case and punctuation don't count.  A notice
+    that matches several templates is listed for the one with most words in
+    it, and numbers must agree.  Null and empty texts, and an empty set of
+    templates, give no rows; repeated rows are each listed.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 

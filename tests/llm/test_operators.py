@@ -208,6 +208,13 @@ def test_license_notice_at_exactly_the_threshold(notice):
     assert [(name, coverage) for name, coverage, _, _ in found] == [("MIT", 0.8)]
 
 
+def test_each_license_is_found_under_its_own_name():
+    scanner = license_scan.Scanner(license_scan.NOTICES, 0.8)
+    for name, notice in license_scan.NOTICES.items():
+        assert [found[0] for found in scanner.scan(notice)] == [name]
+    assert not scanner.scan(license_scan.NOTICES["GPL-3.0"].replace("3", "1"))
+
+
 def test_counts_of_repeated_windows(spark):
     words = [f"w{i}" for i in range(30)]
     text = " ".join([*words, *words[:9]]) + "\n \nend\nend"
