@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from storeledger.plans import (
-    batch_load, checks, customers, dds, exports, loads, members, products, quality_results, sales_marts, till, web,
+    batch_load, checks, customers, dds, exports, loads, mart_versions, members, products, quality_results, sales_marts, till, web,
 )
 
 JOBS = {
@@ -84,4 +84,5 @@ JOBS = {
     "verify_nds_lossless": exports.verify_nds_lossless,
     "run_batch_load": batch_load.run_batch_load,
     "incremental_loads": batch_load.incremental_loads,
+    "mart_version_changes": mart_versions.mart_version_changes,
 }

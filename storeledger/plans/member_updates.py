@@ -85,11 +85,11 @@ def _months(first: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def load_sales(wh: Warehouse, lines: DataFrame, dim: DataFrame | None) -> None:
-    """Append sales lines with the member keys known today."""
+    """Add sales lines with the member keys known today; lines stored before are left out."""
+    if wh.exists("dds", "fact_member_sales"):
+        lines = lines.join(wh.read("dds", "fact_member_sales").select("sale_month", "line_uuid"), ["sale_month", "line_uuid"], "left_anti")
     keyed = _versions(lines, dim, "now").withColumn("member_sk", F.coalesce("member_sk_now", F.lit(UNKNOWN_KEY)).cast("bigint"))
-    keyed.select(FACT_COLUMNS).hint("rebalance", "sale_month").write.mode("append").partitionBy("sale_month").parquet(
-        wh.path("dds", "fact_member_sales")
-    )
+    wh.append(keyed.select(FACT_COLUMNS), "dds", "fact_member_sales", ["sale_month"])
 
 
 def correct_sales(wh: Warehouse, before: DataFrame | None, after: DataFrame, date: dt.date, end: dt.date) -> DataFrame:

@@ -27,7 +27,7 @@ def test_late_registers_end_equal_to_the_full_history(spark, request, folder):
     history = members.load_member_history(spark, source)
     assert _rows(dim.where("member_sk >= 0").select(history.columns)) == _rows(history)
 
-    fact = spark.read.parquet(f"{root}/dds/fact_member_sales").join(dim.select("member_sk", "tier", "valid_from"), "member_sk")
+    fact = Warehouse(spark, root).read("dds", "fact_member_sales").join(dim.select("member_sk", "tier", "valid_from"), "member_sk")
     at_sale = members.member_tier_at_sale(spark, source)
     got = fact.select("line_uuid", "tier", F.col("valid_from").isNotNull().alias("resolved"))
     assert _rows(got) == _rows(at_sale.select("line_uuid", "tier", "resolved"))
