@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from storeledger.plans import (
-    batch_load, checks, customers, dds, exports, loads, mart_versions, members, products, quality_results, sales_marts, till, web,
+    batch_load, checks, customers, dds, exports, loads, mart_versions, members, normalized_store, products, quality_results, sales_marts, till, web,
 )
 
 JOBS = {
@@ -85,4 +85,5 @@ JOBS = {
     "run_batch_load": batch_load.run_batch_load,
     "incremental_loads": batch_load.incremental_loads,
     "mart_version_changes": mart_versions.mart_version_changes,
+    "load_normalized_store": normalized_store.load_normalized_store,
 }

@@ -95,11 +95,11 @@ def member_history_from(snapshots: DataFrame) -> DataFrame:
 
 
 def dim_member_from(history: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The member dimension: history versions with member_sk, plus the unknown member -1."""
+    """The member dimension: history versions with member_sk, plus the unknown member -1, which has no card."""
     current = existing.where(F.col("member_sk") >= 0) if existing is not None else None
     keys = assign_keys(history, ["card_no", "valid_from"], "member_sk", current).drop("is_new")
     dim = history.join(keys, ["card_no", "valid_from"])
-    unknown = dim.sparkSession.createDataFrame([("UNKNOWN", -1)], "card_no string, member_sk bigint")
+    unknown = dim.sparkSession.createDataFrame([(None, -1)], "card_no string, member_sk bigint")
     cols = ["member_sk", "card_no", "valid_from", "valid_to", "is_current", *TRACKED]
     return dim.select(*cols).unionByName(unknown, allowMissingColumns=True).select(*cols)
 
