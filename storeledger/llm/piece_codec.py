@@ -25,15 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.corpus import table, vocabulary
+from storeledger.llm.memory import ENTRY, held
 
 SPACE = "▁"
-#: Words kept per Python worker. Frequent ones come early; later ones are encoded each time.
-MAX_KNOWN_WORDS = 1_000_000
+#: Bytes of memory for words in a Python worker. Frequent ones come early; later ones are encoded each time.
+WORD_BYTES = 300_000_000
+#: Bytes of an entry besides its word and ids: it holds a pair of objects, one of them about as long as the word.
+PAIR = ENTRY + 150
 #: Texts split into words at once.
 STEP = 200
 
-_codecs: dict[str, PieceCodec] = {}
-
 
 class PieceCodec:
     """Encoder and decoder for one merge-type SentencePiece model file."""
@@ -51,6 +52,7 @@ class PieceCodec:
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("a piece of this vocabulary spans two words")
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.room = WORD_BYTES
 
     def encode_word(self, word: str) -> list[int]:
         """Piece ids of one word with its leading spaces."""
@@ -108,7 +110,10 @@ class PieceCodec:
                 ids, parts = zip(*map(find, words)) if words else ((), ())
                 packed.append(b"".join(ids))
                 decoded.append("".join(parts)[1:])
-            if len(self.known) > MAX_KNOWN_WORDS:
+            size = sum(PAIR + len(word) + len(self.known[word][0]) for word in new)
+            if size <= self.room:
+                self.room -= size
+            else:
                 for word in new:
                     del self.known[word]
         return packed, decoded
@@ -126,9 +131,7 @@ class PieceCodec:
 
 def codec(model_file: str) -> PieceCodec:
     """The codec of a model file, loaded once per Python worker."""
-    if model_file not in _codecs:
-        _codecs[model_file] = PieceCodec(model_file)
-    return _codecs[model_file]
+    return held(("piece codec", model_file), lambda: PieceCodec(model_file))
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.corpus import stored, table
 from storeledger.llm.links import components
+from storeledger.llm.memory import ENTRY, held
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 26, 5
@@ -39,24 +40,24 @@ BLOCK, SIGNATURE_BLOCK = 256, 1024
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words; those met first are kept."""
+    """64-bit hashes of words; those met first are kept, up to ``room`` bytes."""
+
+    room = 60_000_000
 
     def __missing__(self, word: bytes) -> int:
         out = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        if len(self) < 300_000:
+        if (size := ENTRY + len(word)) <= self.room:
+            self.room -= size
             self[word] = out
         return out
 
 
-_hashes = _WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the runs of five words; a shorter text is one run, an empty one has none."""
     words = (text or "").encode().split()
     if not words:
         return np.zeros(0, np.uint64)
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(held("word hashes", _WordHashes).__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE, len(h))
     out = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):

@@ -29,8 +29,8 @@ from storeledger.llm.corpus import table, vocabulary
 from storeledger.llm.word_tokens import tokenizer
 from storeledger.session import new_work_dir
 
-#: Text parts that each writing Python worker remembers.
-KNOWN_PARTS = 1_200_000
+#: Bytes of text parts that each writing Python worker remembers.
+KNOWN_BYTES = 240_000_000
 #: Cells per key in each level of the hash.
 SPREAD = 2
 
@@ -133,7 +133,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary_file: str, end_id
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task = tokenizer(vocabulary_file, KNOWN_PARTS), TaskContext.get()
+        words, task = tokenizer(vocabulary_file, KNOWN_BYTES), TaskContext.get()
         shard, end = task.partitionId(), np.array([end_id], words.dtype).tobytes()
         fs, root = _place(folder)
         fs.create_dir(root, recursive=True)

@@ -8,13 +8,15 @@ once per Python worker and looked up afterwards.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 
-#: Parts kept per Python worker. Frequent ones come early; later ones are tokenized each time.
-MAX_KNOWN_PARTS = 500_000
+from storeledger.llm.memory import ENTRY, held
 
-_tokenizers: dict[tuple[str, int], PartTokenizer] = {}
+#: Bytes of memory for parts in a Python worker, and for the words within them. Frequent ones
+#: come early; later ones are tokenized each time.
+PART_BYTES, STEM_BYTES = 100_000_000, 60_000_000
 
 
 class PartTokenizer(dict):
@@ -23,14 +25,15 @@ class PartTokenizer(dict):
     #: How the vocabulary's own split pattern cuts a lower-case ASCII part.
     ASCII_CUT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
-    def __init__(self, vocabulary_file: str, max_parts: int = MAX_KNOWN_PARTS):
+    def __init__(self, vocabulary_file: str, part_bytes: int = PART_BYTES):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.max_parts = max_parts
+        self.room, self.stem_room = part_bytes, STEM_BYTES
         self.library = Tokenizer.from_file(vocabulary_file)
         size = self.library.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.code = "H" if size <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
         self.model = self.library.model
         self.stems: dict[str, bytes] = {"": b""}
         # The short way is taken only for a vocabulary that splits and lowers as ASCII_CUT does.
@@ -40,7 +43,7 @@ class PartTokenizer(dict):
         self.plain = np.frombuffer(short, self.dtype).tolist() == whole
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.code, ids).tobytes()
 
     def _short(self, part: str) -> bytes:
         out = b""
@@ -48,7 +51,8 @@ class PartTokenizer(dict):
             ids = self.stems.get(stem)
             if ids is None:
                 ids = self._pack([t.id for t in self.model.tokenize(stem)])
-                if len(self.stems) < MAX_KNOWN_PARTS:
+                if self.stem_room > 0:
+                    self.stem_room -= ENTRY + len(stem) + len(ids)
                     self.stems[stem] = ids
             out += ids
         return out
@@ -58,7 +62,8 @@ class PartTokenizer(dict):
             ids = self._short(part)
         else:
             ids = self._pack(self.library.encode(part, add_special_tokens=False).ids)
-        if len(self) < self.max_parts:
+        if (size := ENTRY + len(part) + len(ids)) <= self.room:
+            self.room -= size
             self[part] = ids
         return ids
 
@@ -69,9 +74,6 @@ class PartTokenizer(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def tokenizer(vocabulary_file: str, max_parts: int = MAX_KNOWN_PARTS) -> PartTokenizer:
-    """The tokenizer of a vocabulary file that remembers up to ``max_parts``, loaded once per Python worker."""
-    key = vocabulary_file, max_parts
-    if key not in _tokenizers:
-        _tokenizers[key] = PartTokenizer(vocabulary_file, max_parts)
-    return _tokenizers[key]
+def tokenizer(vocabulary_file: str, part_bytes: int = PART_BYTES) -> PartTokenizer:
+    """The tokenizer of a vocabulary file that remembers ``part_bytes`` of parts, loaded once per Python worker."""
+    return held(("word tokens", vocabulary_file, part_bytes), lambda: PartTokenizer(vocabulary_file, part_bytes))
