@@ -30,7 +30,7 @@ from storeledger.llm.memory import Memory, held
 
 #: A single space before a word.
 WORD = re.compile(r"(?<! ) (?=\S)")
-WORD_BYTES = 320_000_000
+WORD_BYTES = 180_000_000
 #: Texts aligned, and rows handed on, at once.
 STEP = 200
 
@@ -166,6 +166,9 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
     tokens.  Rows are treated one by one, so repeated rows count each time.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    sizes = held(("aligner", vocabulary_file, model_file), lambda: Aligner(vocabulary_file, model_file))
+    n_pieces = len(sizes.b_bytes)
+    link_type = "<u4" if len(sizes.a_bytes) * n_pieces <= 1 << 32 else "<i8"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = held(("aligner", vocabulary_file, model_file), lambda: Aligner(vocabulary_file, model_file))
@@ -175,16 +178,16 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
                 groups = list(aligner.align(part.column(1).to_pylist()))
                 n_groups = np.array([g.count("|") for g in groups])
                 n_a, n_b = (pa.array(n_groups + [g.count(mark) for g in groups]) for mark in ", ")
-                links = [aligner.links(g).astype("<i8").tobytes() if g else b"" for g in groups]
+                links = [aligner.links(g).astype(link_type).tobytes() if g else b"" for g in groups]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), n_a, n_b, pa.array(links, pa.binary()), pa.array([g.replace(" ", ",") for g in groups], pa.string())],
                     ["doc_id", "n_a", "n_b", "links", "groups"],
                 )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            found, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<i8"), return_counts=True)
+        keys, counts = held("link counts", lambda: (np.zeros(0, np.int64), np.zeros(0, np.int64)))  # lets go of the aligner
+        for part in (batch.slice(i, 10 * STEP) for batch in batches for i in range(0, len(batch), 10 * STEP)):
+            found, n = np.unique(np.frombuffer(b"".join(part.column(0).to_pylist()), link_type), return_counts=True)
             keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["link", "n"])
@@ -196,26 +199,22 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
     # pairs as both vocabularies have bytes: half a million for vocabularies of usual size.
     totals = aligned.select("links").mapInArrow(count, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n")).toPandas().sort_values("link")
     keys, counts = totals["link"].to_numpy(np.int64), totals["n"].to_numpy(np.int64)
-    n_pieces = held(("aligner", vocabulary_file, model_file), lambda: Aligner(vocabulary_file, model_file)).b.get_piece_size()
     highest = np.zeros(n_pieces, np.int64)
     np.maximum.at(highest, keys % n_pieces, counts)
-    known = docs.sparkSession.sparkContext.broadcast((keys, counts, counts == highest[keys % n_pieces]))
+    known = docs.sparkSession.sparkContext.broadcast((keys.astype(link_type), counts, counts == highest[keys % n_pieces]))
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<n_links: bigint, n_best: bigint, count_sum: bigint>")
+    def rate(links: pa.Array) -> pa.Array:
         keys, counts, best = known.value
-        for batch in batches:
-            rows = []
-            for packed in batch.column(3).to_pylist():
-                at = np.searchsorted(keys, np.frombuffer(packed, "<i8"))
-                rows.append((len(at), best[at].sum(), counts[at].sum()))
-            links, n_best, total = np.array(rows, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(links), pa.array(links), pa.array(n_best), pa.array(total), batch.column(4)],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
-            )
-
-    return aligned.mapInArrow(
-        rate, f"doc_id {id_type}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
+        rows = []
+        for packed in links:
+            at = np.searchsorted(keys, np.frombuffer(packed.as_buffer(), link_type))
+            rows.append((len(at), best[at].sum(), counts[at].sum()))
+        columns = np.array(rows, np.int64).reshape(-1, 3).T
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n_links", "n_best", "count_sum"])
+
+    return aligned.withColumn("rated", rate("links")).select(
+        "doc_id", "n_a", "n_b", F.col("rated.n_links").alias("n_groups"), "rated.*", "groups"
     )
 
 
