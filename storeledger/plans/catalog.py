@@ -19,6 +19,8 @@ JOBS = {
     "products_bought_together": customers.products_bought_together,
     "like_for_like_growth": customers.like_for_like_growth,
     "member_value_segments": customers.member_value_segments,
+    "cohort_retention": customers.cohort_retention,
+    "peak_parallel_loads": loads.peak_parallel_loads,
     "load_nds_members": members.load_nds_members,
     "store_quality_results": quality_results.store_quality_results,
     "load_dds_fact_web_orders": dds.load_dds_fact_web_orders,

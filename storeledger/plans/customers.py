@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeledger.functions.time import month_start
 from storeledger.operators.quantiles import value_positions
 from storeledger.operators.sql import run_sql
 from storeledger.plans import members, till, web
@@ -84,6 +85,37 @@ def with_score(cards: DataFrame, value: str, name: str, n: F.Column) -> DataFram
     ).drop("_below")
 
 
+def retention_cells(purchases: DataFrame) -> DataFrame:
+    """(cohort_month, month, n_active, revenue): cards by month of first purchase that bought again in a month.
+
+    ``purchases`` has card_no, sale_ts and amount.  They are summed per card
+    and month first, so a card's history is at most one row a month.
+    """
+    monthly = purchases.groupBy("card_no", month_start(F.col("sale_ts")).alias("month")).agg(F.sum("amount").alias("amount"))
+    first = F.min("month").over(Window.partitionBy("card_no"))
+    return monthly.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("amount").alias("revenue")
+    )
+
+
+def retention(cells: DataFrame) -> DataFrame:
+    """``cells`` filled up to the latest month of all, as shares of each cohort's cards.
+
+    There is at most one cell per pair of months, so ``cells`` is small; it is
+    read three times and should be a stored table.
+    """
+    latest = cells.agg(F.max("month").alias("latest"))
+    cohorts = cells.where("month = cohort_month").select("cohort_month", F.col("n_active").alias("n_cards"))
+    grid = cohorts.join(F.broadcast(latest)).select(
+        "cohort_month", "n_cards", F.posexplode(F.sequence("cohort_month", "latest", F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month")
+    )
+    active = F.coalesce("n_active", F.lit(0)).cast("bigint")
+    return grid.join(cells, ["cohort_month", "month"], "left").select(
+        "cohort_month", "months_since", "n_cards", active.alias("n_active"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"), (active / F.col("n_cards")).alias("retention"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder.
 
@@ -120,3 +152,11 @@ def member_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select(
         "card_no", "tier", "last_purchase", "n_orders", "revenue", "recency_score", "frequency_score", "revenue_score"
     )
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loyalty cards that buy again in each month after their first purchase, in shops and online."""
+    wh = Warehouse(spark, new_work_dir(spark, "cohorts"))
+    bought = web.kept_sales(web.sales_by_channel(spark, source_dir)).where("card_no is not null and sale_ts is not null and quantity > 0")
+    wh.write(retention_cells(bought), "marts", "card_cohorts")
+    return retention(wh.read("marts", "card_cohorts"))

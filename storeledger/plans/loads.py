@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storeledger.functions import parse
 from storeledger.functions.time import hours_between, month_start
 from storeledger.operators.dedupe import keep_first
-from storeledger.operators.loadlog import EDGES, distinct_log, last_attempts, run_outcomes
+from storeledger.operators.loadlog import EDGES, distinct_log, last_attempts, parallel_by_hour, run_outcomes
 from storeledger.sources.incoming import read_incoming
 
 # Reference time of the step-status report.
@@ -190,3 +190,8 @@ def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(late_days > 0).alias("n_late"),
         F.coalesce(F.max(F.when(late_days > 0, late_days)), F.lit(0)).cast("int").alias("max_days_late"),
     )
+
+
+def peak_parallel_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Greatest number of load steps running at once in each hour, to plan cluster size and schedule."""
+    return parallel_by_hour(_log(spark, source_dir))
