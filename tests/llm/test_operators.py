@@ -190,7 +190,7 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [r.n_replaced for r in out] == [2, 2, 0, 0, 0]
     assert out[0].text[5:22] == out[1].text[:17] != rows[1][:17]
     assert [len(r.text) for r in out[:2]] == [len(t) for t in rows[:2]] and [r.text for r in out[2:]] == rows[2:]
-    days = spark.range(27 * 5411).select(pseudonyms.feistel(F.col("id"), F.lit(27), F.lit(5411), "key").alias("p"))
+    days = spark.range(27 * 5411).select(pseudonyms.feistel(F.col("id"), F.lit(27), F.lit(5411), F.lit("key")).alias("p"))
     assert days.agg(F.count_distinct("p")).first()[0] == 27 * 5411
 
 
