@@ -107,3 +107,11 @@ def test_exact_quantiles_of_a_hot_group_spread_over_ranges(spark):
                 assert abs(got[g].q3 - brute(vals, 0.9)) < 1e-9
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_csv_files_are_split_once_not_once_per_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n\n")
+    lines = read_csv_lines(spark, str(tmp_path), ["id", "name"])
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [2, 3]
+    per_line = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate posexplode")[0]
+    assert "split(" not in per_line and "regexp_extract" not in per_line
