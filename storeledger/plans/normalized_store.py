@@ -25,8 +25,6 @@ from storeledger.sources.incoming import read_incoming
 from storeledger.sources.warehouse import Warehouse
 from storeledger.sources.web_api import flatten_order_lines, parse_responses
 
-#: Deliveries loaded together. Each wave reads the stored orders, members and lines once.
-BATCHES_PER_WAVE = 10_000
 #: For each source, its table, the expression that names a row's batch, and the one that names it in a delivery.
 BATCH_OF = {
     "till": ("till_lines", "export_file", "file_name"),
@@ -153,13 +151,22 @@ def batches_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return number_in_order(every, order, "position")
 
 
+def in_waves(batches: DataFrame, batches_per_wave: int | None = None) -> DataFrame:
+    """Batches with the number of the wave that loads them.
+
+    Each wave reads the incoming and the stored tables, so waves of a fixed
+    size cost the square of the batches; by default one wave takes them all.
+    """
+    return batches.withColumn("wave", F.lit(0) if batches_per_wave is None else F.floor((F.col("position") - 1) / batches_per_wave).cast("int"))
+
+
 def load_normalized_store(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches_per_wave: int = BATCHES_PER_WAVE
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches_per_wave: int | None = None
 ) -> DataFrame:
     """Load every delivery of tills, web shop and member register, and count references without a parent."""
     store = NormalizedStore(spark, source_dir, Warehouse(spark, warehouse_dir or new_work_dir(spark, "normalized-store")))
     store.load_master_data()
-    placed = batches_in_order(spark, source_dir).withColumn("wave", F.floor((F.col("position") - 1) / batches_per_wave).cast("int")).checkpoint()
+    placed = in_waves(batches_in_order(spark, source_dir), batches_per_wave).checkpoint()
     last = placed.agg(F.coalesce(F.max("wave"), F.lit(0))).first()[0]
     for number in range(last + 1):
         store.load(placed.where(F.col("wave") == number).select("source", "batch"), number)

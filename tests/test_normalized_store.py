@@ -70,3 +70,9 @@ def test_dictionary_names_keys_and_references(described):
     assert described["fact_sales", "member_sk"].refers_to == "dim_member" and described["web_orders", "pickup_shop"].refers_to is None
     assert described["fact_sales", "revenue"].data_type == "decimal(18,2)"
     assert not any(r.is_key for (t, _), r in described.items() if t == "daily_sales")
+
+
+def test_one_wave_takes_any_number_of_batches(spark):
+    batches = spark.range(1, 25_001).toDF("position")
+    assert ns.in_waves(batches).select("wave").distinct().count() == 1
+    assert ns.in_waves(batches, 10_000).select("wave").distinct().count() == 3
