@@ -123,8 +123,12 @@ def good_lines(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_uuid: the one with the smallest export_file, then line_no."""
-    return keep_first(lines, ["line_uuid"], ["export_file", "line_no"])
+    """One row per line_uuid: the one with the smallest export_file, then line_no.
+
+    Few lines are sent twice, so looking for repeats before the shuffle would
+    sort, and on large files spill, every row for nothing.
+    """
+    return keep_first(lines.repartition("line_uuid"), ["line_uuid"], ["export_file", "line_no"])
 
 
 def sales_lines_from(till: DataFrame, shops: DataFrame) -> DataFrame:

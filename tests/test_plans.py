@@ -68,3 +68,9 @@ def test_the_check_catches_a_single_task_window(spark):
         assert not _single_task_exchanges(_plan(spark.range(100).agg(F.sum("id"))))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_lines_sent_twice_are_found_after_the_shuffle(spark, sf_dir):
+    plan = _plan(till.dedupe_till_lines(spark, sf_dir))
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(line_uuid"):]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
