@@ -67,3 +67,11 @@ def test_a_plan_may_read_the_table_it_writes(spark, wh):
     assert _rows(wh.read("nds", "t")) == [(0,), (0,), (1,), (1,), (2,), (2,)]
     with pytest.raises(ValueError, match="no version"):
         wh.read("nds", "t", version="never")
+
+
+def test_rows_can_be_written_where_they_are(spark, wh):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "id % 2 side")
+    assert wh.write_counting(rows, "quality", "q", ["side"], rebalance=False)["n"] == 1000
+    stored = wh.read("quality", "q")
+    assert len(stored.inputFiles()) == 8  # each of the four tasks wrote both partitions
+    assert _rows(stored) == _rows(rows)
