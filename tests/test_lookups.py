@@ -2,7 +2,37 @@
 
 from __future__ import annotations
 
-from storeledger.plans import exports
+import pytest
+
+from storeledger.operators import star
+from storeledger.plans import dds, exports, members, products, till
+
+
+@pytest.fixture
+def measured_joins(spark):
+    """Joins are planned as for tables above the size that is sent to every task unasked."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def _fact(spark, sf_dir):
+    lines = till.sales_lines(spark, sf_dir).localCheckpoint()
+    dims = [
+        dds.dim_shop(spark, sf_dir), products.dim_product(spark, sf_dir), dds.dim_line_flags_from(lines),
+        members.dim_member_from(members.load_member_history(spark, sf_dir)),
+    ]
+    return dds.fact_sales_from(lines, *[d.localCheckpoint() for d in dims])
+
+
+def test_sales_lines_stay_in_place_when_their_keys_are_looked_up(spark, sf_dir, measured_joins, monkeypatch):
+    fact = _fact(spark, sf_dir)
+    assert "SortMergeJoin" not in fact._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(star, "LOOKUP_ROWS", 0)
+    shuffled = _fact(spark, sf_dir)
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert fact.count() == shuffled.count() and fact.exceptAll(shuffled).isEmpty()
 
 
 def test_rejoined_lines_are_compared_where_they_meet_their_receipt(spark, sf_dir):
