@@ -6,6 +6,7 @@ import pytest
 
 from storeledger.operators import star
 from storeledger.plans import dds, exports, members, products, till
+from storeledger.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -38,3 +39,17 @@ def test_sales_lines_stay_in_place_when_their_keys_are_looked_up(spark, sf_dir,
 def test_rejoined_lines_are_compared_where_they_meet_their_receipt(spark, sf_dir):
     plan = exports.verify_nds_lossless(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "FullOuter" not in plan
+
+
+def test_a_full_load_stores_lines_and_facts_without_another_shuffle(spark, sf_dir, monkeypatch):
+    stored = {}
+    write = Warehouse._write_data
+
+    def noted(self, df, layer, name, partition_by, metrics, rebalance=True):
+        stored[name] = rebalance
+        return write(self, df, layer, name, partition_by, metrics, rebalance)
+
+    monkeypatch.setattr(Warehouse, "_write_data", noted)
+    matches = [r.matches for r in dds.reconcile_nds_to_fact(spark, sf_dir).collect()]
+    assert matches and all(matches)
+    assert not stored["receipt_lines"] and not stored["fact_sales"]
